@@ -145,8 +145,8 @@ def state_from_court(court_name: Column) -> Column:
     """
     t = tokens(court_name)
     n = F.size(t)
-    last = F.element_at(t, -1)
-    second = F.element_at(t, -2)
+    last = F.try_element_at(t, F.lit(-1))
+    second = F.try_element_at(t, F.lit(-2))
     return (
         F.when(n == 0, F.lit(None).cast("string"))
         .when(last == "Columbia", F.lit("District of Columbia"))

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlens.operators import counts, matching, trends
+from courtlens.operators import approx, counts, diagnostics, matching, prompts, trends
 from courtlens.plans import tables as tb
 from courtlens.sources import responses as rs
 from courtlens.sources.court_listing import extract_courts as _extract_courts
@@ -213,3 +213,92 @@ def top_words_by_date(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def vocabulary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.vocabulary_by_date(raw_tables(spark, data_dir))
+
+
+# Data quality -------------------------------------------------------------
+
+
+def courts_without_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.courts_without_state(load_courts(spark, data_dir))
+
+
+def unresolved_case_courts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.unresolved_case_courts(corpus_window(spark, data_dir), load_courts(spark, data_dir))
+
+
+def shared_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.shared_citations(load_courts(spark, data_dir))
+
+
+def duplicate_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.duplicate_case_records(flatten_cases(spark, data_dir))
+
+
+def refetched_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.refetched_urls(read(spark, data_dir, "responses"))
+
+
+def nonstandard_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.nonstandard_dates(flatten_cases(spark, data_dir))
+
+
+def integer_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.integer_field_errors(load_courts(spark, data_dir))
+
+
+def fetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.fetch_frontier(read(spark, data_dir, "responses"))
+
+
+def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.page_chain_order(read(spark, data_dir, "responses"))
+
+
+def empty_case_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.empty_case_bodies(corpus_window(spark, data_dir))
+
+
+def cases_per_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.cases_per_jurisdiction(flatten_cases(spark, data_dir))
+
+
+# Prompt log ----------------------------------------------------------------
+
+
+def prompt_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prompts.parse_commands(read(spark, data_dir, "prompt_lines"))
+
+
+def prompt_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prompts.prompt_action_counts(prompt_commands(spark, data_dir))
+
+
+def prompt_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prompts.prompt_match_rates(raw_tables(spark, data_dir), prompt_commands(spark, data_dir))
+
+
+def prompt_case_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prompts.prompt_case_lists(raw_tables(spark, data_dir), prompt_commands(spark, data_dir))
+
+
+def prompt_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prompts.prompt_word_frequency(raw_tables(spark, data_dir), prompt_commands(spark, data_dir))
+
+
+# Approximate answers -------------------------------------------------------
+
+
+def approx_distinct_tokens_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_tokens_by_date(raw_tables(spark, data_dir))
+
+
+def approx_top_words_by_date(spark: SparkSession, data_dir: str, s: float = 0.01) -> DataFrame:
+    return approx.approx_top_words_by_date(raw_tables(spark, data_dir), s)
+
+
+def approx_word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    return approx.approx_word_frequency(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
+
+
+def approx_match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    return approx.approx_match_rate_by_state(raw_tables(spark, data_dir), word)
