@@ -12,12 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtlens.operators import approx, counts, diagnostics, matching, prompts, trends
+from courtlens.plans import store
 from courtlens.plans import tables as tb
 from courtlens.sources import responses as rs
 from courtlens.sources.court_listing import extract_courts as _extract_courts
 from courtlens.sources.states import load_states as _load_states
+from courtlens.streaming import queries as sq
+from courtlens.streaming.landing import landing_stream
 
 # Probe words: a common word, a verb, a word that also matches inside others.
 DEFAULT_WORD = "the"
@@ -302,3 +306,74 @@ def approx_word_frequency(spark: SparkSession, data_dir: str, words: list[str] |
 
 def approx_match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     return approx.approx_match_rate_by_state(raw_tables(spark, data_dir), word)
+
+
+# Stored tables -------------------------------------------------------------
+
+
+def rebuild_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write states, courts and cases as a new published version; one row per table."""
+    root = root or store.store_root(spark)
+    counts_written = tb.write_tables(spark, raw_tables(spark, data_dir), root)
+    rows = [(name, int(n)) for name, n in counts_written.items()]
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint")
+
+
+def append_cases(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = rs.DEFAULT_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Store the cases landed before ``cutoff``, then append those landed from it on."""
+    root = (root or store.store_root(spark)) + "/append-" + store.new_version()
+    landed = read(spark, data_dir, "responses")
+    states = _load_states(read(spark, data_dir, "state_sheet"))
+    courts = tb.load_courts(read(spark, data_dir, "court_pages"), states)
+    before = landed.where(F.col("fetched_at") < rs._ts(cutoff))
+    after = landed.where(F.col("fetched_at") >= rs._ts(cutoff))
+    tb.load_cases(before, courts).write.mode("errorifexists").parquet(f"{root}/cases")
+    before.select("url").distinct().write.mode("errorifexists").parquet(f"{root}/urls")
+    new_rows, new_urls = tb.append_cases(
+        spark.read.parquet(f"{root}/cases"), spark.read.parquet(f"{root}/urls"), after, courts
+    )
+    new_rows.write.mode("append").parquet(f"{root}/cases")
+    new_urls.write.mode("append").parquet(f"{root}/urls")
+    return spark.read.parquet(f"{root}/cases")
+
+
+# Streaming -----------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{store.shared_dir(spark).rstrip('/')}/courtlens-streams/{name}-{store.new_version()}"
+
+
+def stream_merge_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "merge")
+    return sq.stream_merge_responses(spark, landing_stream(spark, data_dir), root)
+
+
+def stream_ingest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "ingest")
+    cases, _quarantine = sq.stream_ingest_cases(spark, landing_stream(spark, data_dir), root)
+    return cases
+
+
+def stream_cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = raw_tables(spark, data_dir)
+    root = _stream_root(spark, "cases-by-state")
+    return sq.stream_cases_by_state(spark, landing_stream(spark, data_dir), root, tables)
+
+
+def stream_match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    tables = raw_tables(spark, data_dir)
+    root = _stream_root(spark, "match-rate")
+    return sq.stream_match_rate_by_state(spark, landing_stream(spark, data_dir), root, tables, word)
+
+
+def stream_word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    root = _stream_root(spark, "word-frequency")
+    return sq.stream_word_frequency(spark, landing_stream(spark, data_dir), root, list(words or DEFAULT_WORDS))
+
+
+def stream_prompt_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "prompts")
+    return sq.stream_prompt_answers(spark, landing_stream(spark, data_dir, "prompt_lines"), root)

@@ -273,3 +273,25 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
         spark.read.parquet(store.table_path(root, version, name)) for name in ("states", "courts", "cases")
     )
     return Tables(states, courts, cases)
+
+
+def append_cases(
+    stored_cases: DataFrame,
+    stored_urls: DataFrame,
+    landed: DataFrame,
+    courts: DataFrame,
+    jurisdiction: str = rs.DEFAULT_JURISDICTION,
+    date_min: str = rs.DEFAULT_DATE_MIN,
+) -> tuple[DataFrame, DataFrame]:
+    """Case rows to append for newly landed pages, and the urls they come from.
+
+    Landings whose url is already stored are skipped, so appending the same
+    batch twice adds nothing. New cases are numbered from the stored maximum
+    case_id + 1 in (fetch_seq, result_pos) order; stored rows are not touched
+    and stored pages are not read.
+    """
+    fresh = landed.select(*rs.LANDING_COLUMNS).join(stored_urls.select("url").distinct(), "url", "left_anti")
+    top = stored_cases.agg(F.max("case_id").alias("m")).first()
+    first_id = (top["m"] or 0) + 1
+    rows = load_cases(fresh, courts, jurisdiction, date_min, first_id=first_id)
+    return rows, fresh.select("url").distinct()
