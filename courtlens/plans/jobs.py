@@ -327,8 +327,8 @@ def append_cases(
     landed = read(spark, data_dir, "responses")
     states = _load_states(read(spark, data_dir, "state_sheet"))
     courts = tb.load_courts(read(spark, data_dir, "court_pages"), states)
-    before = landed.where(F.col("fetched_at") < rs._ts(cutoff))
-    after = landed.where(F.col("fetched_at") >= rs._ts(cutoff))
+    before = landed.where(F.col("fetched_at") < rs.cutoff_literal(cutoff))
+    after = landed.where(F.col("fetched_at") >= rs.cutoff_literal(cutoff))
     tb.load_cases(before, courts).write.mode("errorifexists").parquet(f"{root}/cases")
     before.select("url").distinct().write.mode("errorifexists").parquet(f"{root}/urls")
     new_rows, new_urls = tb.append_cases(

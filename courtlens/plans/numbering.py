@@ -20,14 +20,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def join_small(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``small`` by broadcast when it really is small, else by shuffle.
+    """Join ``small`` by broadcast only when its size is known to be small.
 
-    The row count is measured first, so a side that grows with the data falls
-    back to a shuffle join instead of overwhelming executors' memory.
+    With ``known_rows`` (an upper bound the caller already has, e.g. the row
+    count of a materialised table) the choice is made here. Without it the
+    join is left to adaptive execution, which measures the small side's
+    shuffle output at run time and broadcasts it only under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise it stays a
+    shuffle join. Either way a side that grows with the data never gets
+    broadcast blindly, and no extra pass is spent measuring it.
     """
-    if small.count() <= max_rows:
+    if known_rows is not None and known_rows <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

@@ -170,6 +170,7 @@ def load_cases(
     results, so bodies are never sorted or gathered.
     """
     summary = _page_summary(responses, jurisdiction, date_min)
+    n_pages = summary.count()
     offsets = prefix_offsets(summary.select("fetch_seq", "n_cases"), "fetch_seq", "n_cases").select(
         "fetch_seq", "offset"
     )
@@ -177,7 +178,7 @@ def load_cases(
     wild_map = wildcard_court_map(wild, courts)
 
     pages = rs.windowed_pages(responses, jurisdiction, date_min)
-    numbered = join_small(pages, offsets, "fetch_seq")
+    numbered = join_small(pages, offsets, "fetch_seq", known_rows=n_pages)
     rows = numbered.select("offset", F.posexplode("cases").alias("_rank", "_c")).select(
         (F.col("offset") + F.col("_rank") + F.lit(first_id)).cast("long").alias("case_id"),
         F.col("_c.case.name").alias("case_name"),
@@ -197,8 +198,8 @@ def build_tables(
     date_min: str = rs.DEFAULT_DATE_MIN,
 ) -> Tables:
     """All three stored tables from the raw inputs, in dependency order."""
-    states = load_states(sheet)
-    courts = load_courts(court_pages, states)
+    states = store.cut_lineage(load_states(sheet))
+    courts = store.cut_lineage(load_courts(court_pages, states))
     cases = load_cases(responses, courts, jurisdiction, date_min)
     return Tables(states, courts, cases)
 

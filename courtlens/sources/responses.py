@@ -42,14 +42,21 @@ DEFAULT_DATE_MIN = "2016-01-01"
 
 
 def _ts(value) -> Column:
+    """A timestamp literal; naive datetimes are taken as UTC."""
     if isinstance(value, Column):
         return value
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        value = value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-        return F.to_utc_timestamp(F.lit(value).cast("timestamp_ntz"), "UTC")
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        return F.lit(value)
     return F.lit(value).cast("timestamp")
 
 
+def cutoff_literal(value) -> Column:
+    """Public form of the cutoff conversion used by merges and appends."""
+    return _ts(value)
+
+
 def first_per_url(rows: DataFrame, priority: list[Column] | None = None) -> DataFrame:
     """One row per url: the lowest (priority..., fetch_seq); copies collapse.
 
