@@ -136,7 +136,9 @@ def wildcard_court_map(abbrs: DataFrame, courts: DataFrame) -> DataFrame:
     )
 
 
-def link_courts(rows: DataFrame, courts: DataFrame, wild_map: DataFrame | None) -> DataFrame:
+def link_courts(
+    rows: DataFrame, courts: DataFrame, wild_map: DataFrame | None, wild_rows: int | None = None
+) -> DataFrame:
     """Attach ``court_id`` to rows carrying ``court_abbr``; never drops or repeats rows.
 
     Plain abbreviations use an equi-join on the folded text against the
@@ -148,7 +150,7 @@ def link_courts(rows: DataFrame, courts: DataFrame, wild_map: DataFrame | None)
     )
     out = keyed.join(F.broadcast(court_keys(courts)), "_cite_key", "left")
     if wild_map is not None:
-        out = join_small(out, wild_map, "court_abbr", "left")
+        out = join_small(out, wild_map, "court_abbr", "left", known_rows=wild_rows)
         court_id = F.coalesce(F.col("_plain_court_id"), F.col("_wild_court_id"))
     else:
         court_id = F.col("_plain_court_id")
@@ -176,6 +178,7 @@ def load_cases(
     )
     wild = summary.select(F.explode("wild_abbrs").alias("court_abbr")).distinct()
     wild_map = wildcard_court_map(wild, courts)
+    n_wild = wild.count()
 
     pages = rs.windowed_pages(responses, jurisdiction, date_min)
     numbered = join_small(pages, offsets, "fetch_seq", known_rows=n_pages)
@@ -187,7 +190,7 @@ def load_cases(
         F.col("_c.case.court.name_abbreviation").alias("court_abbr"),
         rs.opinion_text(F.col("_c.case.casebody.data.opinions")).alias("case_body"),
     )
-    return link_courts(rows, courts, wild_map).select(*CASES_COLUMNS)
+    return link_courts(rows, courts, wild_map, n_wild).select(*CASES_COLUMNS)
 
 
 def build_tables(
