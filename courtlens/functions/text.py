@@ -37,17 +37,27 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
+_WS_STRING = "".join(sorted(WHITESPACE_CHARS))
+
+
+def _spaced(text: Column) -> Column:
+    """Every whitespace character mapped to a plain space (a cheap per-char map)."""
+    return F.translate(text, _WS_STRING, " " * len(_WS_STRING))
+
+
 def tokens(text: Column) -> Column:
-    """Maximal runs of non-whitespace characters; null text gives []."""
-    return F.coalesce(
-        F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0)),
-        F.array().cast("array<string>"),
-    )
+    """Maximal runs of non-whitespace characters; null text gives [].
+
+    Mapping the whitespace set to spaces and splitting on one literal space
+    is several times faster than a regex over the Unicode class.
+    """
+    parts = F.filter(F.split(_spaced(text), " ", -1), lambda t: t != F.lit(""))
+    return F.coalesce(parts, F.array().cast("array<string>"))
 
 
 def n_tokens(text: Column) -> Column:
-    """Number of whitespace tokens without materialising them; null gives 0."""
-    return F.coalesce(F.regexp_count(text, F.lit(TOKEN_PATTERN)), F.lit(0)).cast("long")
+    """Number of whitespace tokens; null gives 0."""
+    return F.size(tokens(text)).cast("long")
 
 
 def _java_literal(piece: str) -> str:
@@ -74,8 +84,11 @@ def count_token(text: Column, word: str) -> Column:
     """
     if word == "" or any(ch in WHITESPACE_CHARS for ch in word):
         return F.lit(0).cast("long")
-    ws = WHITESPACE_CLASS
-    pattern = "(?<!" + "[^" + ws[1:-1] + "]" + ")" + _java_literal(word) + "(?!" + "[^" + ws[1:-1] + "]" + ")"
+    non_ws = "[^" + WHITESPACE_CLASS[1:-1] + "]"
+    lit = _java_literal(word)
+    # The literal comes first so the regex engine can search for it directly;
+    # the look-behind then checks the character before it, the look-ahead the one after.
+    pattern = lit + "(?<!" + non_ws + lit + ")(?!" + non_ws + ")"
     return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("long")
 
 

@@ -44,9 +44,17 @@ def new_version() -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared folder and drop its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    One job computes and stores the rows; later plans start from the written
+    files (reachable from every executor, so lost executors cost nothing) and
+    read only the columns they use. Unlike an eager ``checkpoint()``, the
+    input is not computed twice.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/courtlens-tables/{new_version()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish(spark: SparkSession, root: str, version: str, counts: dict[str, int]) -> None:

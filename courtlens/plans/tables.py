@@ -86,32 +86,27 @@ def load_courts(court_pages: DataFrame, states: DataFrame, url: str = LISTING_UR
     return courts_from_raw(extract_courts(court_pages, url), states)
 
 
-def _page_summary(responses: DataFrame, jurisdiction: str, date_min: str) -> DataFrame:
-    """Per kept page: in-window case count and its wildcard court abbreviations.
+def stage_cases(responses: DataFrame, jurisdiction: str, date_min: str) -> DataFrame:
+    """In-window case rows of the kept pages, decoded once and written.
 
-    Computed from narrow columns of the landing rows without moving bodies,
-    then cut from its lineage so numbering and the wildcard lookup reuse it.
+    ``rank`` is a case's index among its page's in-window results, taken from
+    the filtered results array, so numbering needs no sort of the rows. The
+    written table lets numbering and the court lookup read narrow columns, and
+    the bodies are read back from Parquet instead of being parsed again.
     """
-    landed = rs.decode(
-        responses.where(F.col("jurisdiction") == F.lit(jurisdiction)).select(*rs.LANDING_COLUMNS)
-    ).where(F.col("reason").isNull())
-    in_window = F.filter(
-        "page.results",
-        lambda c: c["decision_date"].isNotNull() & (c["decision_date"] >= F.lit(date_min)),
-    )
-    abbrs = F.transform(in_window, lambda c: c["court"]["name_abbreviation"])
-    summary = landed.select(
+    pages = rs.windowed_pages(responses, jurisdiction, date_min)
+    rows = pages.select("fetch_seq", F.posexplode("cases").alias("rank", "_c")).select(
         "fetch_seq",
-        F.size(in_window).cast("long").alias("n_cases"),
-        F.array_distinct(F.filter(abbrs, lambda a: has_like_wildcard(a))).alias("wild_abbrs"),
-    )
-    winners = rs.first_per_url(responses.select("url", "fetch_seq", "jurisdiction")).where(
-        F.col("jurisdiction") == F.lit(jurisdiction)
-    )
-    kept = summary.join(winners.select("fetch_seq"), "fetch_seq", "left_semi").dropDuplicates(
-        ["fetch_seq"]
+        F.col("rank").cast("long").alias("rank"),
+        F.col("_c.result_pos").cast("int").alias("result_pos"),
+        F.col("_c.case.id").alias("source_id"),
+        F.col("_c.case.name").alias("case_name"),
+        F.col("_c.case.name_abbreviation").alias("case_name_abbr"),
+        F.col("_c.case.decision_date").alias("decision_date"),
+        F.col("_c.case.court.name_abbreviation").alias("court_abbr"),
+        rs.opinion_text(F.col("_c.case.casebody.data.opinions")).alias("case_body"),
     )
-    return store.cut_lineage(kept)
+    return store.cut_lineage(rows)
 
 
 def court_keys(courts: DataFrame) -> DataFrame:
@@ -167,29 +162,22 @@ def load_cases(
     """The stored cases table: windowed cases numbered in load order, linked to courts.
 
     case_id counts from ``first_id`` without gaps in (fetch_seq, result_pos)
-    order. A page's offset comes from a prefix sum over per-page counts, and a
-    case's rank inside its page is its index among the page's in-window
-    results, so bodies are never sorted or gathered.
+    order: a page's offset is a prefix sum over per-page counts, plus the
+    case's rank inside its page. Bodies are decoded once (see
+    :func:`stage_cases`) and never sorted or gathered.
     """
-    summary = _page_summary(responses, jurisdiction, date_min)
-    n_pages = summary.count()
-    offsets = prefix_offsets(summary.select("fetch_seq", "n_cases"), "fetch_seq", "n_cases").select(
-        "fetch_seq", "offset"
-    )
-    wild = summary.select(F.explode("wild_abbrs").alias("court_abbr")).distinct()
+    staged = stage_cases(responses, jurisdiction, date_min)
+    is_wild = has_like_wildcard(F.col("court_abbr"))
+    sizes = staged.agg(
+        F.countDistinct("fetch_seq").alias("pages"), F.countDistinct(F.when(is_wild, F.col("court_abbr"))).alias("wild")
+    ).first()
+    n_pages, n_wild = sizes["pages"], sizes["wild"]
+    per_page = staged.groupBy("fetch_seq").agg(F.count(F.lit(1)).alias("n_cases"))
+    offsets = prefix_offsets(per_page, "fetch_seq", "n_cases").select("fetch_seq", "offset")
+    wild = staged.select("court_abbr").where(is_wild).distinct()
     wild_map = wildcard_court_map(wild, courts)
-    n_wild = wild.count()
-
-    pages = rs.windowed_pages(responses, jurisdiction, date_min)
-    numbered = join_small(pages, offsets, "fetch_seq", known_rows=n_pages)
-    rows = numbered.select("offset", F.posexplode("cases").alias("_rank", "_c")).select(
-        (F.col("offset") + F.col("_rank") + F.lit(first_id)).cast("long").alias("case_id"),
-        F.col("_c.case.name").alias("case_name"),
-        F.col("_c.case.name_abbreviation").alias("case_name_abbr"),
-        F.col("_c.case.decision_date").alias("decision_date"),
-        F.col("_c.case.court.name_abbreviation").alias("court_abbr"),
-        rs.opinion_text(F.col("_c.case.casebody.data.opinions")).alias("case_body"),
-    )
+    numbered = join_small(staged, offsets, "fetch_seq", known_rows=n_pages)
+    rows = numbered.withColumn("case_id", (F.col("offset") + F.col("rank") + F.lit(first_id)).cast("long"))
     return link_courts(rows, courts, wild_map, n_wild).select(*CASES_COLUMNS)
 
 
