@@ -573,3 +573,12 @@ def prompt_case_lists(m: Model, commands: list[tuple]) -> list[tuple]:
 def prompt_word_frequency(m: Model, commands: list[tuple]) -> list[tuple]:
     words = list(prompt_words(commands, "time_plot"))
     return [(w, d, f) for _, w, d, f in m.word_frequency(words)]
+
+
+def append_cases(m: Model, cutoff=CUTOFF) -> list[tuple]:
+    before = [r for r in m.responses if r["fetched_at"] < cutoff]
+    stored = load_cases(before, m.courts)
+    seen = {r["url"] for r in before}
+    fresh = [r for r in m.responses if r["fetched_at"] >= cutoff and r["url"] not in seen]
+    added = load_cases(fresh, m.courts, first_id=len(stored) + 1)
+    return [tuple(c.values()) for c in stored + added]

@@ -91,3 +91,7 @@ def test_prompt_answers(spark, data_dir, m, commands):
     check(spark, data_dir, "prompt_match_rates", M.prompt_match_rates(m, commands))
     check(spark, data_dir, "prompt_case_lists", M.prompt_case_lists(m, commands))
     check(spark, data_dir, "prompt_word_frequency", M.prompt_word_frequency(m, commands))
+
+
+def test_append_cases(spark, data_dir, m):
+    check(spark, data_dir, "append_cases", M.append_cases(m))
