@@ -38,6 +38,7 @@ def raw_tables(
     data_dir: str,
     jurisdiction: str = rs.DEFAULT_JURISDICTION,
     date_min: str = rs.DEFAULT_DATE_MIN,
+    with_body: bool = True,
 ) -> tb.Tables:
     """The three stored tables built from the raw inputs in ``data_dir``."""
     return tb.build_tables(
@@ -46,9 +47,15 @@ def raw_tables(
         read(spark, data_dir, "responses"),
         jurisdiction,
         date_min,
+        with_body,
     )
 
 
+def count_tables(spark: SparkSession, data_dir: str) -> tb.Tables:
+    """Stored tables without opinion texts, for answers that only count cases."""
+    return raw_tables(spark, data_dir, with_body=False)
+
+
 # Loading -----------------------------------------------------------------
 
 
@@ -102,39 +109,39 @@ def resolved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.total_cases(raw_tables(spark, data_dir))
+    return counts.total_cases(count_tables(spark, data_dir))
 
 
 def cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.cases_by_state(raw_tables(spark, data_dir))
+    return counts.cases_by_state(count_tables(spark, data_dir))
 
 
 def cases_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.cases_by_court(raw_tables(spark, data_dir))
+    return counts.cases_by_court(count_tables(spark, data_dir))
 
 
 def cases_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.cases_by_circuit(raw_tables(spark, data_dir))
+    return counts.cases_by_circuit(count_tables(spark, data_dir))
 
 
 def cases_by_census_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.cases_by_census_region(raw_tables(spark, data_dir))
+    return counts.cases_by_census_region(count_tables(spark, data_dir))
 
 
 def cases_by_census_division(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.cases_by_census_division(raw_tables(spark, data_dir))
+    return counts.cases_by_census_division(count_tables(spark, data_dir))
 
 
 def cases_by_state_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.cases_by_state_by_date(raw_tables(spark, data_dir))
+    return counts.cases_by_state_by_date(count_tables(spark, data_dir))
 
 
 def state_count_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.state_count_map(raw_tables(spark, data_dir))
+    return counts.state_count_map(count_tables(spark, data_dir))
 
 
 def states_without_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.states_without_cases(raw_tables(spark, data_dir))
+    return counts.states_without_cases(count_tables(spark, data_dir))
 
 
 # Matching ----------------------------------------------------------------
@@ -192,7 +199,7 @@ def tokens_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_axis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.date_axis(raw_tables(spark, data_dir))
+    return trends.date_axis(count_tables(spark, data_dir))
 
 
 def frequency_series(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:

@@ -86,13 +86,15 @@ def load_courts(court_pages: DataFrame, states: DataFrame, url: str = LISTING_UR
     return courts_from_raw(extract_courts(court_pages, url), states)
 
 
-def stage_cases(responses: DataFrame, jurisdiction: str, date_min: str) -> DataFrame:
+def stage_cases(responses: DataFrame, jurisdiction: str, date_min: str, with_body: bool = True) -> DataFrame:
     """In-window case rows of the kept pages, decoded once and written.
 
     ``rank`` is a case's index among its page's in-window results, taken from
     the filtered results array, so numbering needs no sort of the rows. The
     written table lets numbering and the court lookup read narrow columns, and
-    the bodies are read back from Parquet instead of being parsed again.
+    the bodies are read back from Parquet instead of being parsed again. Without
+    ``with_body`` the opinion texts are neither assembled nor written, for
+    answers that only count cases.
     """
     pages = rs.windowed_pages(responses, jurisdiction, date_min)
     rows = pages.select("fetch_seq", F.posexplode("cases").alias("rank", "_c")).select(
@@ -104,7 +106,7 @@ def stage_cases(responses: DataFrame, jurisdiction: str, date_min: str) -> DataF
         F.col("_c.case.name_abbreviation").alias("case_name_abbr"),
         F.col("_c.case.decision_date").alias("decision_date"),
         F.col("_c.case.court.name_abbreviation").alias("court_abbr"),
-        rs.opinion_text(F.col("_c.case.casebody.data.opinions")).alias("case_body"),
+        *([rs.opinion_text(F.col("_c.case.casebody.data.opinions")).alias("case_body")] if with_body else []),
     )
     return store.cut_lineage(rows)
 
@@ -158,6 +160,7 @@ def load_cases(
     jurisdiction: str = rs.DEFAULT_JURISDICTION,
     date_min: str = rs.DEFAULT_DATE_MIN,
     first_id: int = 1,
+    with_body: bool = True,
 ) -> DataFrame:
     """The stored cases table: windowed cases numbered in load order, linked to courts.
 
@@ -166,7 +169,7 @@ def load_cases(
     case's rank inside its page. Bodies are decoded once (see
     :func:`stage_cases`) and never sorted or gathered.
     """
-    staged = stage_cases(responses, jurisdiction, date_min)
+    staged = stage_cases(responses, jurisdiction, date_min, with_body)
     is_wild = has_like_wildcard(F.col("court_abbr"))
     sizes = staged.agg(
         F.countDistinct("fetch_seq").alias("pages"), F.countDistinct(F.when(is_wild, F.col("court_abbr"))).alias("wild")
@@ -178,7 +181,8 @@ def load_cases(
     wild_map = wildcard_court_map(wild, courts)
     numbered = join_small(staged, offsets, "fetch_seq", known_rows=n_pages)
     rows = numbered.withColumn("case_id", (F.col("offset") + F.col("rank") + F.lit(first_id)).cast("long"))
-    return link_courts(rows, courts, wild_map, n_wild).select(*CASES_COLUMNS)
+    columns = CASES_COLUMNS if with_body else [c for c in CASES_COLUMNS if c != "case_body"]
+    return link_courts(rows, courts, wild_map, n_wild).select(*columns)
 
 
 def build_tables(
@@ -187,11 +191,16 @@ def build_tables(
     responses: DataFrame,
     jurisdiction: str = rs.DEFAULT_JURISDICTION,
     date_min: str = rs.DEFAULT_DATE_MIN,
+    with_body: bool = True,
 ) -> Tables:
-    """All three stored tables from the raw inputs, in dependency order."""
+    """All three stored tables from the raw inputs, in dependency order.
+
+    ``with_body=False`` leaves ``case_body`` out of the cases table, for
+    answers that only count or group cases.
+    """
     states = store.cut_lineage(load_states(sheet))
     courts = store.cut_lineage(load_courts(court_pages, states))
-    cases = load_cases(responses, courts, jurisdiction, date_min)
+    cases = load_cases(responses, courts, jurisdiction, date_min, with_body=with_body)
     return Tables(states, courts, cases)
 
 
