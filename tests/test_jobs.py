@@ -154,3 +154,57 @@ def test_append_numbers_after_stored_and_skips_stored_urls(spark, sf):
     out = jobs.append_cases(spark, sf, root=tempfile.mkdtemp(prefix="courtlens-append-"))
     ids = sorted(r.case_id for r in out.select("case_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_states_csv_round_trip(spark, sf):
+    import csv
+
+    from courtlens.sources.states import SHEET_COLUMNS, load_states, read_states_csv
+
+    sheet = pq.read_table(f"{sf}/state_sheet.parquet").to_pylist()
+    folder = tempfile.mkdtemp(prefix="courtlens-csv-")
+    with open(f"{folder}/states.csv", "w", newline="", encoding="utf-8") as fh:
+        out = csv.writer(fh, quoting=csv.QUOTE_ALL)
+        out.writerow(SHEET_COLUMNS)
+        for row in sheet:
+            out.writerow([row[c] for c in SHEET_COLUMNS])
+    back = read_states_csv(spark, f"{folder}/states.csv")
+    assert rows(back) == Counter(tuple(r[c] for c in SHEET_COLUMNS) for r in sheet)
+    assert rows(load_states(back)) == rows(load_states(spark.read.parquet(f"{sf}/state_sheet.parquet")))
+
+
+def test_stream_rates_and_prompts_equal_batch(spark, sf, data_root, tables):
+    folder = _split_landing(spark, sf, 3)
+    root = tempfile.mkdtemp(prefix="courtlens-stream2-")
+    got = sq.stream_match_rate_by_state(spark, landing_stream(spark, folder, max_files=1), root + "/r", tables, "éan")
+    assert rows(got) == rows(matching.match_rate_by_state(tables, "éan"))
+    lines = pq.read_table(f"{sf}/prompt_lines.parquet")
+    pfolder = tempfile.mkdtemp(prefix="courtlens-lines-")
+    half = lines.num_rows // 2
+    pq.write_table(lines.slice(0, half), f"{pfolder}/prompt_lines-0.parquet")
+    pq.write_table(lines.slice(half), f"{pfolder}/prompt_lines-1.parquet")
+    answers = sq.stream_prompt_answers(
+        spark, landing_stream(spark, pfolder, "prompt_lines", max_files=1), root + "/p"
+    )
+    expected = jobs.prompt_commands(spark, sf)
+    def as_rows(df):
+        return Counter((r[0], r[1], r[2], r[3], r[4], tuple(r[5])) for r in df.collect())
+
+    assert as_rows(answers) == as_rows(expected)
+
+
+def test_append_twice_adds_nothing(spark, sf):
+    landed = jobs.read(spark, sf, "responses")
+    states = jobs.load_states(spark, sf)
+    courts = tb.load_courts(jobs.read(spark, sf, "court_pages"), states)
+    cutoff = dt.datetime(2018, 11, 15, tzinfo=dt.timezone.utc)
+    before = landed.where(F.col("fetched_at") < F.lit(cutoff))
+    after = landed.where(F.col("fetched_at") >= F.lit(cutoff))
+    stored = tb.load_cases(before, courts)
+    urls = before.select("url").distinct()
+    added, new_urls = tb.append_cases(stored, urls, after, courts)
+    all_cases = stored.unionByName(added)
+    again, _ = tb.append_cases(all_cases, urls.unionByName(new_urls), after, courts)
+    assert again.count() == 0
+    ids = sorted(r.case_id for r in all_cases.select("case_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
