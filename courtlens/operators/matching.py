@@ -59,6 +59,12 @@ def match_rate_by_census_region(tables: Tables, word: str) -> DataFrame:
     )
 
 
+def match_rate_by_census_division(tables: Tables, word: str) -> DataFrame:
+    return match_counts_by(tables, ["census_region", "census_division"], word).select(
+        "census_region", "census_division", "n_cases", "n_matching", "rate"
+    )
+
+
 def match_count_by_date(tables: Tables, word: str) -> DataFrame:
     """Per decision date over all stored cases: how many contain ``word``."""
     return _rates(
@@ -109,6 +115,15 @@ def cases_matching_all(tables: Tables, words: list[str]) -> DataFrame:
     return _case_list(rows)
 
 
+def cases_matching_any(tables: Tables, words: list[str]) -> DataFrame:
+    """Located cases whose body contains at least one of ``words``, ordered by state."""
+    if not words:
+        raise ValueError("cases_matching_any needs at least one word")
+    cond = reduce(lambda a, b: a | b, [like_contains(F.col("case_body"), w) for w in words])
+    rows = located_cases(tables, ["case_id", "case_name", "case_name_abbr", "case_body"]).where(cond)
+    return _case_list(rows)
+
+
 def cases_matching(tables: Tables, word: str) -> DataFrame:
     """Located cases whose body contains ``word``, numbered in (state, case) order."""
     return cases_matching_all(tables, [word])

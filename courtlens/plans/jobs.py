@@ -163,6 +163,10 @@ def match_rate_by_census_region(spark: SparkSession, data_dir: str, word: str =
     return matching.match_rate_by_census_region(raw_tables(spark, data_dir), word)
 
 
+def match_rate_by_census_division(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    return matching.match_rate_by_census_division(raw_tables(spark, data_dir), word)
+
+
 def match_count_by_date(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     return matching.match_count_by_date(raw_tables(spark, data_dir), word)
 
@@ -179,6 +183,10 @@ def cases_matching_all(spark: SparkSession, data_dir: str, words: list[str] | No
     return matching.cases_matching_all(raw_tables(spark, data_dir), list(words or ["the", "court"]))
 
 
+def cases_matching_any(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    return matching.cases_matching_any(raw_tables(spark, data_dir), list(words or ["women", "éan"]))
+
+
 def case_table(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     return matching.case_table(raw_tables(spark, data_dir), word)
 

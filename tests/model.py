@@ -582,3 +582,11 @@ def append_cases(m: Model, cutoff=CUTOFF) -> list[tuple]:
     fresh = [r for r in m.responses if r["fetched_at"] >= cutoff and r["url"] not in seen]
     added = load_cases(fresh, m.courts, first_id=len(stored) + 1)
     return [tuple(c.values()) for c in stored + added]
+
+
+def cases_matching_any(m: Model, words: list[str]) -> list[tuple]:
+    names = m.abbr_name()
+    hits = sorted(((st["state_abbr"], case["case_id"], case, court) for case, court, st in m.located()
+                   if any(contains(case["case_body"], w) for w in words)), key=lambda t: (t[0], t[1]))
+    return [(i + 1, cid, a, names[a], case["case_name"], case["case_name_abbr"], court["court_name"], court["citation"])
+            for i, (a, cid, case, court) in enumerate(hits)]

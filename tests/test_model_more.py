@@ -95,3 +95,11 @@ def test_prompt_answers(spark, data_dir, m, commands):
 
 def test_append_cases(spark, data_dir, m):
     check(spark, data_dir, "append_cases", M.append_cases(m))
+
+
+def test_added_answers(spark, data_dir, m):
+    check(spark, data_dir, "match_rate_by_census_division",
+          [(g[0], g[1], n, k, r) for g, n, k, r in
+           M.match_by(m, lambda c, ct, s: (s["census_region"], s["census_division"]), "women")], word="women")
+    words = ["women", "éan", "zzqq"]
+    assert tuples(jobs.cases_matching_any(spark, data_dir, words=words)) == M.cases_matching_any(m, words)
