@@ -79,19 +79,45 @@ def merge_responses(responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     return first_per_url(responses.select(*LANDING_COLUMNS), [in_batch.asc()])
 
 
-def kept_responses(responses: DataFrame, jurisdiction: str | None = None) -> DataFrame:
+# Largest number of landing ids shipped to every task for the copy and loser
+# filters; beyond it the kept landings are chosen with a shuffle join instead.
+FILTER_MAX_IDS = 2_000_000
+
+
+def kept_responses(
+    responses: DataFrame, jurisdiction: str | None = None, max_ids: int = FILTER_MAX_IDS
+) -> DataFrame:
     """The earliest landing of every url (a merge with every row already stored).
 
-    The choice is made on the narrow (url, fetch_seq, jurisdiction) columns;
-    full rows then join the winners on fetch_seq, so only winning bodies of the
-    wanted jurisdiction travel, once. Copies of a landing share fetch_seq and
-    collapse on the join's own partitioning.
+    Decisions are made on the narrow (url, fetch_seq, jurisdiction) columns:
+    *losers* are landings beaten by an earlier landing of their url, *copies*
+    are landing ids that occur on more than one row. Both sets are small next
+    to the table (re-fetches and double writes), so when their measured sizes
+    allow, losers are dropped by a broadcast anti-join and only rows of copied
+    ids are shuffled to collapse them; every other body stays where it was
+    read. Otherwise full rows join the winners on fetch_seq, which moves each
+    kept body once.
     """
-    winners = first_per_url(responses.select("url", "fetch_seq", "jurisdiction"))
+    meta = responses.select("url", "fetch_seq", "jurisdiction")
     rows = responses.select(*LANDING_COLUMNS)
     if jurisdiction is not None:
-        winners = winners.where(F.col("jurisdiction") == F.lit(jurisdiction))
         rows = rows.where(F.col("jurisdiction") == F.lit(jurisdiction))
+    first = F.min("fetch_seq").over(Window.partitionBy("url"))
+    beaten = meta.withColumn("_first", first).where(F.col("fetch_seq") > F.col("_first"))
+    if jurisdiction is not None:
+        beaten = beaten.where(F.col("jurisdiction") == F.lit(jurisdiction))
+    losers = beaten.select("fetch_seq").distinct()
+    scope = meta if jurisdiction is None else meta.where(F.col("jurisdiction") == F.lit(jurisdiction))
+    copied = scope.groupBy("fetch_seq").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("fetch_seq")
+    n_losers, n_copied = losers.count(), copied.count()
+    if n_losers <= max_ids and n_copied <= max_ids:
+        alive = rows.join(F.broadcast(losers), "fetch_seq", "left_anti")
+        single = alive.join(F.broadcast(copied), "fetch_seq", "left_anti")
+        collapsed = alive.join(F.broadcast(copied), "fetch_seq", "left_semi").dropDuplicates(["fetch_seq"])
+        return single.unionByName(collapsed).select(*LANDING_COLUMNS)
+    winners = first_per_url(meta)
+    if jurisdiction is not None:
+        winners = winners.where(F.col("jurisdiction") == F.lit(jurisdiction))
     joined = rows.join(winners.select("fetch_seq"), "fetch_seq", "left_semi")
     return joined.dropDuplicates(["fetch_seq"]).select(*LANDING_COLUMNS)
 

@@ -188,3 +188,8 @@ def test_merge_keeps_stored_and_collapses_copies(spark):
     assert rs.merge_responses(df, dt.datetime(2018, 11, 15)).count() == 3
     kept = {r.url: r.fetch_seq for r in rs.kept_responses(df).collect()}
     assert kept == {"u1": 1, "u2": 3, "u3": 8}
+    assert rs.kept_responses(df).count() == 3
+    # the shuffle-join path taken when the loser and copy sets are too large
+    fallback = sorted(tuple(r) for r in rs.kept_responses(df, max_ids=0).collect())
+    assert fallback == sorted(tuple(r) for r in rs.kept_responses(df).collect())
+    assert sorted(r.url for r in rs.kept_responses(df, "us").collect()) == ["u1", "u2", "u3"]
