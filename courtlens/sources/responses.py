@@ -109,7 +109,14 @@ def kept_responses(
     losers = beaten.select("fetch_seq").distinct()
     scope = meta if jurisdiction is None else meta.where(F.col("jurisdiction") == F.lit(jurisdiction))
     copied = scope.groupBy("fetch_seq").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("fetch_seq")
-    n_losers, n_copied = losers.count(), copied.count()
+    sizes = dict(
+        losers.select(F.lit("losers").alias("set"))
+        .unionByName(copied.select(F.lit("copied").alias("set")))
+        .groupBy("set")
+        .count()
+        .collect()
+    )
+    n_losers, n_copied = sizes.get("losers", 0), sizes.get("copied", 0)
     if n_losers <= max_ids and n_copied <= max_ids:
         alive = rows.join(F.broadcast(losers), "fetch_seq", "left_anti")
         single = alive.join(F.broadcast(copied), "fetch_seq", "left_anti")
