@@ -8,8 +8,9 @@ per-state answer.
 
 Dimension sizes: the listing is one page and the sheet one file, so courts and
 states are bounded by construction and are broadcast without a check. Tables
-computed from the case corpus go through :func:`join_small`, which measures
-them first.
+computed from the case corpus go through :func:`join_small`, which broadcasts
+them only under a known row bound (taken from a written table) and otherwise
+leaves the choice to adaptive execution's measured sizes.
 """
 
 from __future__ import annotations
