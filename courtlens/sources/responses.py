@@ -144,20 +144,36 @@ def first_pages(responses: DataFrame, n: int = 25) -> DataFrame:
     return kept.where(F.col("page_no") < F.lit(n)).select(*LANDING_META)
 
 
+def _closed(body: Column) -> Column:
+    """False when an object or array body does not end with its closing bracket.
+
+    Spark's JSON reader stops after the first complete value, so text after a
+    page would otherwise pass unnoticed. JSON whitespace is trimmed first.
+    """
+    trimmed = F.trim(body, F.lit(" \t\r\n"))
+    return (
+        F.when(trimmed.startswith("{"), trimmed.endswith("}"))
+        .when(trimmed.startswith("["), trimmed.endswith("]"))
+        .otherwise(F.lit(True))
+    )
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Attach the typed page (``page``) and a rejection ``reason`` to each landing.
 
     reason is null for a usable page, else 'null_body', 'not_json' (not one
-    valid JSON value) or 'no_results' (valid JSON without a ``results`` array).
-    The schema-free checks run only on rows the typed parse could not take.
+    complete valid JSON value) or 'no_results' (valid JSON without a
+    ``results`` array). The schema-free checks run only on rows the typed
+    parse could not take.
     """
     parsed = responses.withColumn("page", F.from_json("body", PAGE_SCHEMA, _JSON_OPTIONS))
     clean = F.col("page.results").isNotNull() & F.col("page._corrupt_record").isNull()
     results_is_array = F.json_array_length(F.get_json_object("body", "$.results")).isNotNull()
+    closed = _closed(F.col("body"))
     reason = (
         F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(clean, F.lit(None).cast("string"))
-        .when(F.get_json_object("body", "$").isNull(), F.lit("not_json"))
+        .when(clean & closed, F.lit(None).cast("string"))
+        .when(F.get_json_object("body", "$").isNull() | ~closed, F.lit("not_json"))
         .when(~results_is_array, F.lit("no_results"))
     )
     return parsed.withColumn("reason", reason)

@@ -193,3 +193,26 @@ def test_merge_keeps_stored_and_collapses_copies(spark):
     fallback = sorted(tuple(r) for r in rs.kept_responses(df, max_ids=0).collect())
     assert fallback == sorted(tuple(r) for r in rs.kept_responses(df).collect())
     assert sorted(r.url for r in rs.kept_responses(df, "us").collect()) == ["u1", "u2", "u3"]
+
+
+@pytest.mark.parametrize(
+    "body, reason",
+    [
+        # made-up page bodies: padded, truncated, trailing text, error objects
+        ('{"results": []}\n', None),
+        ('  {"results": [{"name": "x"}]}  ', None),
+        ('{"results": []} xyz', "not_json"),
+        ('{"results": [1, 2', "not_json"),
+        ("<html><body>502</body></html>", "not_json"),
+        ("", "not_json"),
+        ('{"detail": "x"}', "no_results"),
+        ('{"results": null}', "no_results"),
+        ('"text"', "no_results"),
+        ("null", "no_results"),
+        ("[1] x", "not_json"),
+        (None, "null_body"),
+    ],
+)
+def test_body_reasons(spark, body, reason):
+    df = spark.createDataFrame([("u", body)], "url string, body string")
+    assert rs.decode(df).first()["reason"] == reason
