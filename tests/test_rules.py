@@ -216,3 +216,23 @@ def test_merge_keeps_stored_and_collapses_copies(spark):
 def test_body_reasons(spark, body, reason):
     df = spark.createDataFrame([("u", body)], "url string, body string")
     assert rs.decode(df).first()["reason"] == reason
+
+
+def test_page_chains_by_pointer_jumping(spark):
+    import datetime as dt
+
+    from courtlens.operators.diagnostics import page_chain_order
+
+    def page(nxt):
+        return '{"next": %s, "results": []}' % ("null" if nxt is None else '"%s"' % nxt)
+
+    when = dt.datetime(2018, 10, 1)
+    # made-up crawl: a1 -> a2 -> a3 (a3 names an unlanded page), b1 alone, c1 <-> c2 a cycle without a head
+    rows = [("a1", page("a2"), 1, 0), ("a2", page("a3"), 2, 1), ("a3", page("a4"), 3, 2), ("b1", page(None), 4, 0),
+            ("c1", page("c2"), 5, 0), ("c2", page("c1"), 6, 1)]
+    df = spark.createDataFrame(
+        [(u, b, s, p, "us", when) for u, b, s, p in rows],
+        "url string, body string, fetch_seq bigint, page_no int, jurisdiction string, fetched_at timestamp",
+    )
+    got = sorted(tuple(r) for r in page_chain_order(df).collect())
+    assert got == [("a1", "a1", 0, 3, 0), ("a2", "a1", 1, 3, 1), ("a3", "a1", 2, 3, 2), ("b1", "b1", 0, 1, 0)]
