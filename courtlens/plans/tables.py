@@ -199,7 +199,10 @@ def build_tables(
     ``with_body=False`` leaves ``case_body`` out of the cases table, for
     answers that only count or group cases.
     """
-    states = store.cut_lineage(load_states(sheet))
+    # The states table is a projection of one small sheet and is cheaper to
+    # recompute than to store; the courts table needs the HTML parse, so it is
+    # written once and every later use reads the written rows.
+    states = load_states(sheet)
     courts = store.cut_lineage(load_courts(court_pages, states))
     cases = load_cases(responses, courts, jurisdiction, date_min, with_body=with_body)
     return Tables(states, courts, cases)
