@@ -59,10 +59,16 @@ def test_landing_filter_reaches_the_scan(spark, data_root):
 
 
 def test_first_landing_per_url_limits_before_shuffle(spark, data_root):
-    text = plan(rs.kept_responses(jobs.read(spark, str(data_root / "sf0.01"), "responses")))
+    text = plan(rs.merge_responses(jobs.read(spark, str(data_root / "sf0.01"), "responses")))
     assert text.count("WindowGroupLimit") >= 2
 
 
+def test_kept_landings_filter_by_broadcast(spark, data_root):
+    text = plan(rs.kept_responses(jobs.read(spark, str(data_root / "sf0.01"), "responses"), "us"))
+    assert text.count("BroadcastHashJoin LeftAnti") >= 2
+    assert "SortMergeJoin" not in text
+
+
 def test_top_words_limit_before_shuffle(stored):
     assert plan(trends.top_words_by_date(stored, 10)).count("WindowGroupLimit") >= 2
 
