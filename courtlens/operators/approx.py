@@ -135,14 +135,25 @@ def approx_word_frequency(
         .groupBy("_dn", "_dt", F.col("_c.j").alias("j"), F.col("_c.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    word_rows = [(pos, w, not (w == "" or any(ch in WHITESPACE_CHARS for ch in w))) for pos, w in enumerate(words)]
-    wl = spark.createDataFrame(word_rows, "word_pos int, word string, tokenable boolean")
-    probes = wl.select("*", F.explode(F.array(*[F.struct(F.lit(j).alias("j"), cell(F.col("word"), j).alias("b"))
-                                                for j in range(depth)])).alias("_p")).select(
-        "word_pos", "word", "tokenable", F.col("_p.j").alias("j"), F.col("_p.b").alias("b")
+    # The listed words and their cell in every hash row are literals, so each
+    # date row carries all (word, row, cell) probes as one literal array.
+    probes = F.array(
+        *[
+            F.struct(
+                F.lit(pos).alias("word_pos"),
+                F.lit(w).alias("word"),
+                F.lit(not (w == "" or any(ch in WHITESPACE_CHARS for ch in w))).alias("tokenable"),
+                F.lit(j).alias("j"),
+                cell(F.lit(w), j).alias("b"),
+            )
+            for pos, w in enumerate(words)
+            for j in range(depth)
+        ]
     )
     dates = tokens_by_date(tables).select("decision_date", "n_tokens", *_date_key())
-    grid = dates.crossJoin(F.broadcast(probes))
+    grid = dates.select("*", F.explode(probes).alias("_p")).select(
+        "decision_date", "n_tokens", "_dn", "_dt", "_p.*"
+    )
     looked = grid.join(cells, ["_dn", "_dt", "j", "b"], "left").groupBy(
         "word_pos", "word", "tokenable", "decision_date", "_dn", "_dt", "n_tokens"
     ).agg(F.min(F.coalesce(F.col("cnt"), F.lit(0))).alias("_est"))
