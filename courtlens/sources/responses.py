@@ -102,8 +102,10 @@ def kept_responses(
     rows = responses.select(*LANDING_COLUMNS)
     if jurisdiction is not None:
         rows = rows.where(F.col("jurisdiction") == F.lit(jurisdiction))
-    first = F.min("fetch_seq").over(Window.partitionBy("url"))
-    beaten = meta.withColumn("_first", first).where(F.col("fetch_seq") > F.col("_first"))
+    # First landing per url by a partial aggregate (a url landed very often is
+    # combined inside each task), joined back on url to find beaten landings.
+    firsts = meta.groupBy("url").agg(F.min("fetch_seq").alias("_first"))
+    beaten = meta.join(firsts, "url").where(F.col("fetch_seq") > F.col("_first"))
     if jurisdiction is not None:
         beaten = beaten.where(F.col("jurisdiction") == F.lit(jurisdiction))
     losers = beaten.select("fetch_seq").distinct()
