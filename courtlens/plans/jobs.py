@@ -60,27 +60,33 @@ def count_tables(spark: SparkSession, data_dir: str) -> tb.Tables:
 
 
 def load_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored states table: numeric id and the six kept sheet fields, copied exactly."""
     return _load_states(read(spark, data_dir, "state_sheet"))
 
 
 def extract_courts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw row per court listed on the earliest listing page, with the derived state name."""
     return _extract_courts(read(spark, data_dir, "court_pages"))
 
 
 def load_courts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored courts table: typed fields, circuit number and the state each court belongs to."""
     states = _load_states(read(spark, data_dir, "state_sheet"))
     return tb.load_courts(read(spark, data_dir, "court_pages"), states)
 
 
 def merge_responses(spark: SparkSession, data_dir: str, cutoff: dt.datetime = rs.DEFAULT_CUTOFF) -> DataFrame:
+    """Landings before ``cutoff`` are stored; later ones add only urls not stored yet."""
     return rs.merge_responses(read(spark, data_dir, "responses"), cutoff)
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing whose body is not a page of case results, with the reason."""
     return rs.rejected_responses(read(spark, data_dir, "responses"))
 
 
 def flatten_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per case result of the kept, decodable pages."""
     return rs.flatten_cases(read(spark, data_dir, "responses"))
 
 
@@ -90,18 +96,22 @@ def corpus_window(
     jurisdiction: str = rs.DEFAULT_JURISDICTION,
     date_min: str = rs.DEFAULT_DATE_MIN,
 ) -> DataFrame:
+    """Flattened cases of one jurisdiction decided on or after ``date_min`` (text order)."""
     return rs.corpus_window(rs.flatten_cases(read(spark, data_dir, "responses")), jurisdiction, date_min)
 
 
 def first_pages(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+    """Kept landings whose position in their crawl is below ``n``."""
     return rs.first_pages(read(spark, data_dir, "responses"), n)
 
 
 def load_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cases table: windowed cases numbered in load order and linked to courts."""
     return raw_tables(spark, data_dir).cases
 
 
 def resolved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored cases linked to a court, whether or not the court has a state."""
     return tb.resolved_cases(raw_tables(spark, data_dir).cases)
 
 
@@ -109,38 +119,47 @@ def resolved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of located cases: linked to a court whose state exists."""
     return counts.total_cases(count_tables(spark, data_dir))
 
 
 def cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located cases and their share per state abbreviation."""
     return counts.cases_by_state(count_tables(spark, data_dir))
 
 
 def cases_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located cases and their share per district court."""
     return counts.cases_by_court(count_tables(spark, data_dir))
 
 
 def cases_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located cases and their share per appeals circuit."""
     return counts.cases_by_circuit(count_tables(spark, data_dir))
 
 
 def cases_by_census_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located cases and their share per census region."""
     return counts.cases_by_census_region(count_tables(spark, data_dir))
 
 
 def cases_by_census_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located cases and their share per census region and division."""
     return counts.cases_by_census_division(count_tables(spark, data_dir))
 
 
 def cases_by_state_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located cases per state and exact decision-date text."""
     return counts.cases_by_state_by_date(count_tables(spark, data_dir))
 
 
 def state_count_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map dataset: located cases per state abbreviation."""
     return counts.state_count_map(count_tables(spark, data_dir))
 
 
 def states_without_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States with no located case, with their number of courts."""
     return counts.states_without_cases(count_tables(spark, data_dir))
 
 
@@ -148,50 +167,62 @@ def states_without_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Share of each state's located cases whose text contains ``word``."""
     return matching.match_rate_by_state(raw_tables(spark, data_dir), word)
 
 
 def match_rate_by_court(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per court."""
     return matching.match_rate_by_court(raw_tables(spark, data_dir), word)
 
 
 def match_rate_by_circuit(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per appeals circuit."""
     return matching.match_rate_by_circuit(raw_tables(spark, data_dir), word)
 
 
 def match_rate_by_census_region(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per census region."""
     return matching.match_rate_by_census_region(raw_tables(spark, data_dir), word)
 
 
 def match_rate_by_census_division(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per census region and division."""
     return matching.match_rate_by_census_division(raw_tables(spark, data_dir), word)
 
 
 def match_count_by_date(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per decision date, over all stored cases."""
     return matching.match_count_by_date(raw_tables(spark, data_dir), word)
 
 
 def match_rates_for_words(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    """match_rate_by_state for every distinct word of ``words`` from one scan."""
     return matching.match_rates_for_words(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
 
 
 def cases_matching(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Located cases containing ``word``, numbered by state then case."""
     return matching.cases_matching(raw_tables(spark, data_dir), word)
 
 
 def cases_matching_all(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    """Located cases containing every one of ``words``, numbered by state then case."""
     return matching.cases_matching_all(raw_tables(spark, data_dir), list(words or ["the", "court"]))
 
 
 def cases_matching_any(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    """Located cases containing at least one of ``words``, numbered by state then case."""
     return matching.cases_matching_any(raw_tables(spark, data_dir), list(words or ["women", "éan"]))
 
 
 def case_table(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Display rows of the matching-cases table for ``word``."""
     return matching.case_table(raw_tables(spark, data_dir), word)
 
 
 def state_rate_map(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Map dataset: match rate of ``word`` per state, rounded to two places as Python rounds."""
     return matching.state_rate_map(raw_tables(spark, data_dir), word)
 
 
@@ -199,38 +230,47 @@ def state_rate_map(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD)
 
 
 def word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    """Share of each date's tokens equal to each listed word (dense over words and dates)."""
     return trends.word_frequency(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
 
 
 def tokens_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases and whitespace tokens per exact decision-date text."""
     return trends.tokens_by_date(raw_tables(spark, data_dir))
 
 
 def date_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decision dates in the order their first case was loaded."""
     return trends.date_axis(count_tables(spark, data_dir))
 
 
 def frequency_series(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    """One row per axis date with the listed words' frequencies as an array."""
     return trends.frequency_series(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
 
 
 def case_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and characters of each stored case."""
     return trends.case_token_counts(raw_tables(spark, data_dir))
 
 
 def word_frequency_by_state(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    """Share of each state's tokens equal to each listed word."""
     return trends.word_frequency_by_state(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
 
 
 def token_counts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (date, token) pair with its count and share of the date's tokens."""
     return trends.token_counts_by_date(raw_tables(spark, data_dir))
 
 
 def top_words_by_date(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tokens of each date."""
     return trends.top_words_by_date(raw_tables(spark, data_dir), k)
 
 
 def vocabulary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct token texts and all tokens per date."""
     return trends.vocabulary_by_date(raw_tables(spark, data_dir))
 
 
@@ -238,46 +278,57 @@ def vocabulary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def courts_without_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courts whose derived state name found no state."""
     return diagnostics.courts_without_state(load_courts(spark, data_dir))
 
 
 def unresolved_case_courts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Court abbreviations of windowed cases that link to no court, with counts."""
     return diagnostics.unresolved_case_courts(corpus_window(spark, data_dir), load_courts(spark, data_dir))
 
 
 def shared_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations (ASCII case ignored) carried by several courts."""
     return diagnostics.shared_citations(load_courts(spark, data_dir))
 
 
 def duplicate_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upstream cases seen at more than one result position, and whether copies agree."""
     return diagnostics.duplicate_case_records(flatten_cases(spark, data_dir))
 
 
 def refetched_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Urls landed more than once, and whether any body differs from the kept one."""
     return diagnostics.refetched_urls(read(spark, data_dir, "responses"))
 
 
 def nonstandard_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded cases whose decision date is not a real calendar day."""
     return diagnostics.nonstandard_dates(flatten_cases(spark, data_dir))
 
 
 def integer_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Court fields whose text is not a plain integer, kept raw."""
     return diagnostics.integer_field_errors(load_courts(spark, data_dir))
 
 
 def fetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-page urls named by kept pages but never landed."""
     return diagnostics.fetch_frontier(read(spark, data_dir, "responses"))
 
 
 def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept page's head and position in its crawl, from next links."""
     return diagnostics.page_chain_order(read(spark, data_dir, "responses"))
 
 
 def empty_case_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed cases with a missing or empty opinion text."""
     return diagnostics.empty_case_bodies(corpus_window(spark, data_dir))
 
 
 def cases_per_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded results, distinct cases, pages and date range per jurisdiction."""
     return diagnostics.cases_per_jurisdiction(flatten_cases(spark, data_dir))
 
 
@@ -285,22 +336,27 @@ def cases_per_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prompt_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged prompt lines parsed into command, action and used words."""
     return prompts.parse_commands(read(spark, data_dir, "prompt_lines"))
 
 
 def prompt_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and used words per session and action."""
     return prompts.prompt_action_counts(prompt_commands(spark, data_dir))
 
 
 def prompt_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of any map request, the match rate of every state."""
     return prompts.prompt_match_rates(raw_tables(spark, data_dir), prompt_commands(spark, data_dir))
 
 
 def prompt_case_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of any case-list request, its matching cases numbered by state."""
     return prompts.prompt_case_lists(raw_tables(spark, data_dir), prompt_commands(spark, data_dir))
 
 
 def prompt_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of any trend request, its frequency on every date."""
     return prompts.prompt_word_frequency(raw_tables(spark, data_dir), prompt_commands(spark, data_dir))
 
 
@@ -308,18 +364,22 @@ def prompt_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_tokens_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct tokens per date (HyperLogLog; exact for small vocabularies)."""
     return approx.approx_distinct_tokens_by_date(raw_tables(spark, data_dir))
 
 
 def approx_top_words_by_date(spark: SparkSession, data_dir: str, s: float = 0.01) -> DataFrame:
+    """Tokens holding at least share ``s`` of their date's tokens (Misra-Gries)."""
     return approx.approx_top_words_by_date(raw_tables(spark, data_dir), s)
 
 
 def approx_word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    """Count-min estimates of the listed words' frequency per date."""
     return approx.approx_word_frequency(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
 
 
 def approx_match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Per-state match rate of ``word`` from a Hoeffding-sized case sample."""
     return approx.approx_match_rate_by_state(raw_tables(spark, data_dir), word)
 
 
@@ -362,33 +422,39 @@ def _stream_root(spark: SparkSession, name: str) -> str:
 
 
 def stream_merge_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest landing per url, maintained by a stream over the landing table."""
     root = _stream_root(spark, "merge")
     return sq.stream_merge_responses(spark, landing_stream(spark, data_dir), root)
 
 
 def stream_ingest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case rows of the winning pages, ingested exactly once by a stream."""
     root = _stream_root(spark, "ingest")
     cases, _quarantine = sq.stream_ingest_cases(spark, landing_stream(spark, data_dir), root)
     return cases
 
 
 def stream_cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """cases_by_state kept current by a stream over the landing table."""
     tables = raw_tables(spark, data_dir)
     root = _stream_root(spark, "cases-by-state")
     return sq.stream_cases_by_state(spark, landing_stream(spark, data_dir), root, tables)
 
 
 def stream_match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """match_rate_by_state of ``word`` kept current by a stream."""
     tables = raw_tables(spark, data_dir)
     root = _stream_root(spark, "match-rate")
     return sq.stream_match_rate_by_state(spark, landing_stream(spark, data_dir), root, tables, word)
 
 
 def stream_word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+    """word_frequency of the listed words kept current by a stream."""
     root = _stream_root(spark, "word-frequency")
     return sq.stream_word_frequency(spark, landing_stream(spark, data_dir), root, list(words or DEFAULT_WORDS))
 
 
 def stream_prompt_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """prompt_commands appended exactly once by a stream over the prompt log."""
     root = _stream_root(spark, "prompts")
     return sq.stream_prompt_answers(spark, landing_stream(spark, data_dir, "prompt_lines"), root)
