@@ -122,6 +122,7 @@ def ascii_fold(col: Column) -> Column:
 
 
 def has_like_wildcard(pattern: Column) -> Column:
+    """True when a LIKE pattern holds '%' or '_' (null is false)."""
     return F.coalesce(pattern.rlike("[%_]"), F.lit(False))
 
 

@@ -42,10 +42,12 @@ def match_rate_by_state(tables: Tables, word: str) -> DataFrame:
 
 
 def match_rate_by_court(tables: Tables, word: str) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per court with located cases."""
     return match_counts_by(tables, ["court_id"], word).select("court_id", "n_cases", "n_matching", "rate")
 
 
 def match_rate_by_circuit(tables: Tables, word: str) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per appeals circuit (null its own group)."""
     return (
         match_counts_by(tables, ["court_circuit"], word)
         .withColumnRenamed("court_circuit", "circuit")
@@ -54,12 +56,14 @@ def match_rate_by_circuit(tables: Tables, word: str) -> DataFrame:
 
 
 def match_rate_by_census_region(tables: Tables, word: str) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per census region ('' its own group)."""
     return match_counts_by(tables, ["census_region"], word).select(
         "census_region", "n_cases", "n_matching", "rate"
     )
 
 
 def match_rate_by_census_division(tables: Tables, word: str) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per census region and division."""
     return match_counts_by(tables, ["census_region", "census_division"], word).select(
         "census_region", "census_division", "n_cases", "n_matching", "rate"
     )

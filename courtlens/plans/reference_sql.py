@@ -60,6 +60,7 @@ def _over_cases(body: str) -> str:
 
 
 def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB statement over the raw tables registered as views."""
     out = {name: path.read_text() for name, path in PLAIN.items()}
     out.update({name: _over_cases(path.read_text()) for name, path in OVER_CASES.items()})
     return out

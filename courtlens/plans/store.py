@@ -40,6 +40,7 @@ def store_root(spark: SparkSession) -> str:
 
 
 def new_version() -> str:
+    """A fresh, unique folder name for one written version."""
     return uuid.uuid4().hex
 
 
@@ -76,4 +77,5 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def table_path(root: str, version: str, name: str) -> str:
+    """Folder of table ``name`` in version ``version`` of the store at ``root``."""
     return f"{root}/tables/{version}/{name}"

@@ -38,14 +38,17 @@ def _decoded(pages: DataFrame) -> DataFrame:
 
 
 def merged_output(pages: DataFrame) -> DataFrame:
+    """Per-page output: the winning landing row itself."""
     return pages.select(*rs.LANDING_COLUMNS)
 
 
 def cases_output(pages: DataFrame) -> DataFrame:
+    """Per-page output: one row per case result of a decodable page."""
     return rs.flatten_pages(_decoded(pages).where(F.col("reason").isNull())).select(*rs.FLAT_COLUMNS)
 
 
 def quarantine_output(pages: DataFrame) -> DataFrame:
+    """Per-page output: the landing and its reason when the body is not a page."""
     return _decoded(pages).where(F.col("reason").isNotNull()).select(*rs.LANDING_META, "reason")
 
 
