@@ -236,3 +236,42 @@ def test_page_chains_by_pointer_jumping(spark):
     )
     got = sorted(tuple(r) for r in page_chain_order(df).collect())
     assert got == [("a1", "a1", 0, 3, 0), ("a2", "a1", 1, 3, 1), ("a3", "a1", 2, 3, 2), ("b1", "b1", 0, 1, 0)]
+
+
+@pytest.mark.parametrize("width", [1, 3, 4, 1000])
+def test_prefix_offsets_across_buckets(spark, width):
+    import random
+
+    from courtlens.plans.numbering import number_rows, prefix_offsets
+
+    rnd = random.Random(width)
+    keys = sorted(rnd.sample(range(0, 500), 60))
+    rows = [(k, rnd.randint(0, 5), rnd.choice(["b", "a", "c"])) for k in keys]
+    df = spark.createDataFrame(rows, "k long, w long, g string").repartition(7)
+    got = {r.k: r.offset for r in prefix_offsets(df, "k", "w", bucket_width=width).collect()}
+    running, want = 0, {}
+    for k, w, _ in rows:
+        want[k] = running
+        running += w
+    assert got == want
+    numbered = {(r.g, r.k): r.n for r in number_rows(df, "k", "n", order_prefix=["g"], start=1).collect()}
+    ordered = sorted(rows, key=lambda t: (t[2], t[0]))
+    assert numbered == {(g, k): i + 1 for i, (k, _, g) in enumerate(ordered)}
+
+
+def test_answers_do_not_depend_on_partitioning(spark, data_root):
+    from courtlens.plans import jobs
+
+    sf = str(data_root / "sf0.001")
+    results = []
+    for parts in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append((
+                sorted(tuple(r) for r in jobs.cases_by_state(spark, sf).collect()),
+                [tuple(r) for r in jobs.cases_matching(spark, sf, word="of").collect()],
+                sorted(tuple(r) for r in jobs.load_cases(spark, sf).collect()),
+            ))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
