@@ -114,6 +114,7 @@ def test_opinion_text_joins_without_separator(spark):
 
 
 def _tables(spark, cases_rows):
+    # made-up states, courts and cases for the tests below
     states = spark.createDataFrame(
         [(1, "Xland", "XL", "", "R1", "D1", "1"), (2, "Yland", "YL", "", "R2", "D2", "2")],
         "state_id bigint, state_name string, state_abbr string, assoc_press string, "
@@ -152,6 +153,7 @@ def test_frequency_null_for_token_less_date(spark):
 
 
 def test_court_lookup_keeps_rows_and_takes_lowest_id(spark):
+    # made-up courts sharing a citation in two letter cases, and made-up case abbreviations
     courts = spark.createDataFrame(
         [(5, "D. Q."), (2, "d. q."), (7, "E.D. Q.")], "court_id bigint, citation string"
     )
@@ -163,6 +165,7 @@ def test_court_lookup_keeps_rows_and_takes_lowest_id(spark):
 
 
 def test_dc_court_takes_dc_state(spark):
+    # made-up states and one court row for the District of Columbia rule
     states = spark.createDataFrame(
         [(51, "Washington DC", "DC"), (3, "Columbia", "CO")], "state_id bigint, state_name string, state_abbr string"
     )
@@ -178,6 +181,7 @@ def test_merge_keeps_stored_and_collapses_copies(spark):
     import datetime as dt
 
     early, late = dt.datetime(2018, 10, 1), dt.datetime(2018, 12, 1)
+    # made-up landings: a re-fetch after the cutoff, an exact copy, two stored fetches
     df = spark.createDataFrame(
         [("u1", "old", 2, 0, "us", early), ("u1", "new", 1, 0, "us", late), ("u2", "b", 3, 0, "us", late),
          ("u2", "b", 3, 0, "us", late), ("u3", "c", 9, 0, "us", early), ("u3", "d", 8, 0, "us", early)],
@@ -244,6 +248,7 @@ def test_prefix_offsets_across_buckets(spark, width):
 
     from courtlens.plans.numbering import number_rows, prefix_offsets
 
+    # made-up keys with gaps and weights
     rnd = random.Random(width)
     keys = sorted(rnd.sample(range(0, 500), 60))
     rows = [(k, rnd.randint(0, 5), rnd.choice(["b", "a", "c"])) for k in keys]
