@@ -418,43 +418,48 @@ def append_cases(
 
 
 def _stream_root(spark: SparkSession, name: str) -> str:
+    """A new store for one stream; pass the same ``root`` again to resume it."""
     return f"{store.shared_dir(spark).rstrip('/')}/courtlens-streams/{name}-{store.new_version()}"
 
 
-def stream_merge_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The earliest landing per url, maintained by a stream over the landing table."""
-    root = _stream_root(spark, "merge")
+    root = root or _stream_root(spark, "merge")
     return sq.stream_merge_responses(spark, landing_stream(spark, data_dir), root)
 
 
-def stream_ingest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_cases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Case rows of the winning pages, ingested exactly once by a stream."""
-    root = _stream_root(spark, "ingest")
+    root = root or _stream_root(spark, "ingest")
     cases, _quarantine = sq.stream_ingest_cases(spark, landing_stream(spark, data_dir), root)
     return cases
 
 
-def stream_cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cases_by_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """cases_by_state kept current by a stream over the landing table."""
     tables = raw_tables(spark, data_dir)
-    root = _stream_root(spark, "cases-by-state")
+    root = root or _stream_root(spark, "cases-by-state")
     return sq.stream_cases_by_state(spark, landing_stream(spark, data_dir), root, tables)
 
 
-def stream_match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+def stream_match_rate_by_state(
+    spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD, root: str | None = None
+) -> DataFrame:
     """match_rate_by_state of ``word`` kept current by a stream."""
     tables = raw_tables(spark, data_dir)
-    root = _stream_root(spark, "match-rate")
+    root = root or _stream_root(spark, "match-rate")
     return sq.stream_match_rate_by_state(spark, landing_stream(spark, data_dir), root, tables, word)
 
 
-def stream_word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
+def stream_word_frequency(
+    spark: SparkSession, data_dir: str, words: list[str] | None = None, root: str | None = None
+) -> DataFrame:
     """word_frequency of the listed words kept current by a stream."""
-    root = _stream_root(spark, "word-frequency")
+    root = root or _stream_root(spark, "word-frequency")
     return sq.stream_word_frequency(spark, landing_stream(spark, data_dir), root, list(words or DEFAULT_WORDS))
 
 
-def stream_prompt_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prompt_answers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """prompt_commands appended exactly once by a stream over the prompt log."""
-    root = _stream_root(spark, "prompts")
+    root = root or _stream_root(spark, "prompts")
     return sq.stream_prompt_answers(spark, landing_stream(spark, data_dir, "prompt_lines"), root)

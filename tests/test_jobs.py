@@ -208,3 +208,12 @@ def test_append_twice_adds_nothing(spark, sf):
     assert again.count() == 0
     ids = sorted(r.case_id for r in all_cases.select("case_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_stream_jobs_resume_from_their_root(spark, sf):
+    root = tempfile.mkdtemp(prefix="courtlens-resume-")
+    first = jobs.stream_prompt_answers(spark, sf, root=root).count()
+    again = jobs.stream_prompt_answers(spark, sf, root=root).count()
+    assert first == again == jobs.prompt_commands(spark, sf).count()
+    merged = rows(jobs.stream_merge_responses(spark, sf, root=root + "/m"))
+    assert rows(jobs.stream_merge_responses(spark, sf, root=root + "/m")) == merged
