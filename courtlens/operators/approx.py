@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
 from courtlens.functions.text import WHITESPACE_CHARS, like_contains, ratio, tokens
-from courtlens.operators.trends import tokens_by_date
+from courtlens.operators.trends import n_dates, tokens_by_date
 from courtlens.plans.numbering import join_small
 from courtlens.plans.tables import Tables, located_cases
 
@@ -46,7 +46,7 @@ def approx_distinct_tokens_by_date(tables: Tables, rsd: float = 0.01) -> DataFra
     # percent high; twice the threshold leaves a wide margin for the recount.
     small = est.where(F.col("_est") < 2 * EXACT_DISTINCT_BELOW).select("_dn", "_dt")
     exact = (
-        join_small(toks.select("token", *_date_key()), small, ["_dn", "_dt"], "left_semi")
+        join_small(toks.select("token", *_date_key()), small, ["_dn", "_dt"], "left_semi", known_rows=n_dates(tables))
         .distinct()
         .groupBy("_dn", "_dt")
         .agg(F.count(F.lit(1)).alias("_exact"))

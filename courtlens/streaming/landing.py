@@ -72,9 +72,9 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, outputs: dict[str,
     ).select("url", "fetch_seq", "jurisdiction")
     improved.write.mode("overwrite").parquet(f"{root}/index/batch_id={batch_id}")
     index_now = spark.read.parquet(f"{root}/index/batch_id={batch_id}")
-    pages = join_small(rows, index_now.select("fetch_seq"), "fetch_seq", "left_semi").dropDuplicates(
-        ["fetch_seq"]
-    )
+    pages = join_small(
+        rows, index_now.select("fetch_seq"), "fetch_seq", "left_semi", known_rows=index_now.count()
+    ).dropDuplicates(["fetch_seq"])
     for name, make in outputs.items():
         make(pages).write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
 
@@ -97,4 +97,5 @@ def current_output(spark: SparkSession, root: str, name: str, schema: str) -> Da
     """Rows of output ``name`` that belong to each url's current winning landing."""
     out = _read_partitions(spark, f"{root}/{name}", schema).drop("batch_id")
     win = winners(spark, root).select("fetch_seq")
-    return join_small(out, win, "fetch_seq", "left_semi")
+    # One winner per landed url: its count bounds the broadcast of this narrow set.
+    return join_small(out, win, "fetch_seq", "left_semi", known_rows=win.count())
