@@ -58,18 +58,20 @@ def prefix_offsets(
     prefix = list(order_prefix or [])
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     keyed = df.withColumn("_w", w).withColumn("_bucket", F.floor(F.col(key) / F.lit(bucket_width)))
-    totals = keyed.groupBy(*prefix, "_bucket").agg(F.sum("_w").alias("_bucket_total"))
+    bucket = Window.partitionBy(*prefix, "_bucket")
+    inside = bucket.orderBy(F.col(key)).rowsBetween(Window.unboundedPreceding, -1)
+    # Running sum inside the bucket and the bucket's total come from the same
+    # partitioning, so the input is computed and shuffled once; the bucket
+    # totals below reuse that shuffle.
+    local = keyed.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0))).withColumn(
+        "_bucket_total", F.sum("_w").over(bucket)
+    )
+    totals = local.groupBy(*prefix, "_bucket").agg(F.max("_bucket_total").alias("_bucket_total"))
     before = Window.orderBy(*prefix, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select(
         *prefix, "_bucket", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_base")
     )
-    inside = (
-        Window.partitionBy(*prefix, "_bucket")
-        .orderBy(F.col(key))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = keyed.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-    joined = join_small(local, bases, [*prefix, "_bucket"])
+    joined = join_small(local.drop("_bucket_total"), bases, [*prefix, "_bucket"])
     return joined.withColumn("offset", (F.col("_base") + F.col("_local")).cast("long")).drop(
         "_w", "_bucket", "_base", "_local"
     )
