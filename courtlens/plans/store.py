@@ -53,7 +53,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     input is not computed twice.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark).rstrip('/')}/courtlens-tables/{new_version()}"
+    # Grouped by Spark application, so one application's intermediate tables
+    # can be removed together once it has finished.
+    app = spark.sparkContext.applicationId
+    path = f"{shared_dir(spark).rstrip('/')}/courtlens-tables/{app}/{new_version()}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
