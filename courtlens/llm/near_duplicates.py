@@ -44,7 +44,7 @@ NEIGHBOURS = 2
 # errors under the lowest similarity that counts as a link.
 CLUSTER_MARGIN = 0.24
 # A block of a cluster holds about this many sets and shingles.
-BLOCK_SETS = 1024
+BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
 
 _RANDOM = np.random.default_rng(20240501)
@@ -213,7 +213,8 @@ def _verified(source: DataFrame, classes: DataFrame, clusters: DataFrame, percen
             out = batch[["component", "n_blocks", "id"]].assign(shingles=[s.tobytes() for s in found])
             yield out[np.array(same, dtype=bool)]
 
-    texts = source.join(wanted, "id").mapInPandas(sets, "component long, n_blocks int, id long, shingles binary")
+    # Both sides grow with the corpus, so neither is ever sent to all tasks.
+    texts = source.join(wanted.hint("shuffle_hash"), "id").mapInPandas(sets, "component long, n_blocks int, id long, shingles binary")
     own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     tasks = (

@@ -11,7 +11,8 @@ look up their sequence by length and rank.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,9 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 # Words whose tokens a task remembers before it starts over.
 CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 256
+# A character that is one token wherever it stands alone.
+MARK = b"|"
 # Pieces of one length that are ranked by one task.
 RANKED_PIECES = 1_000_000
 
@@ -45,17 +49,33 @@ class WordTokens(dict):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         # Strings such as <|endoftext|> inside a document are ordinary text.
         self._tokenizer.encode_special_tokens = True
+        (self._mark,) = self._tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        found = self[word] = np.array(ids, dtype="<u4").tobytes()
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """All ids of ``text``."""
+    def learn(self, words: set[bytes]) -> None:
+        """Encode those of ``words`` that are not known yet, all at once."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, split_words(text)))
+        new = [w for w in words if w not in self]
+        plain = [w for w in new if MARK not in w]
+        # One long text is encoded faster than many short ones; the marks part it again.
+        joined = (b" " + MARK + b" ").join(plain).decode("utf-8", "replace")
+        ids = np.array(self._tokenizer.encode(joined, add_special_tokens=False).ids, dtype="<u4")
+        ends = np.flatnonzero(ids == self._mark)
+        data, bounds = ids.tobytes(), (4 * np.concatenate([[-1], ends, [len(ids)]])).tolist()
+        for word, start, end in zip(plain, bounds, bounds[1:], strict=plain != []):
+            self[word] = data[start + 4 : end]
+        for word in new:
+            if MARK in word:
+                found = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+                self[word] = np.array(found, dtype="<u4").tobytes()
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """All ids of each text."""
+        for group in batched(texts, TEXTS_AT_ONCE):
+            split = [split_words(text) for text in group]
+            self.learn(set().union(*split))
+            for words in split:
+                yield b"".join(map(self.__getitem__, words))
 
 
 def tokenize_pieces(
@@ -81,8 +101,8 @@ def tokenize_pieces(
         words = WordTokens(shared.value)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"], batch["text"], strict=True):
-                data = words.encode(text) + end
+            for doc, ids in zip(batch["id"], words.encode(batch["text"]), strict=True):
+                data = ids + end
                 for piece, at in enumerate(range(0, len(data), width)):
                     part = data[at : at + width]
                     rows.append((doc, piece, at // 4, len(part) // 4, part))

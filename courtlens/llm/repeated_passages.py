@@ -1,7 +1,7 @@
 """Removal of repeated passages by seeds that are extended to both sides.
 
 A passage counts as repeated where 20 or more consecutive words occurred
-before. Winnowing picks seeds: of every 20 words, the ten-word run with the
+before. Winnowing picks seeds: of every 20 words, the six-word run with the
 lowest hash. Equal passages hold equal seeds at equal places, so only seeds
 that occur twice can lie in repeats, and few do. Around each of those, the
 seed is extended to every 20-word window that chose it, on both sides; windows
@@ -19,17 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
-from courtlens.llm.text import hash_runs, hash_words, signed, split_words
-from courtlens.plans.store import cut_lineage
+from courtlens.llm.text import hash_runs, hash_words, mix, signed, split_words
 
 ship_with_tasks(__name__)
 
 WINDOW_WORDS = 20
-SEED_WORDS = 10
+SEED_WORDS = 6
+# Occurrences of a seed that are ranked together.
+RANKED_ROWS = 100_000
 
 
 def choose_seeds(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,61 +61,108 @@ def covered_words(starts: np.ndarray, n_words: int, window: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def repeated_starts(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, starts): word positions where a window begins that occurred before.
+def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_starts``, the words where a repeated window begins, and ``_copy``.
 
-    Before means in a row with a smaller id, or earlier in the same row.
-    Documents without such a window have no row.
+    ``_copy`` marks a text that a smaller id has as well: all of its windows are
+    repeats, so seeds that only such copies share need no extension.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = source.schema["id"].dataType.simpleString()
+    key = docs[id_col]
+    id_type = docs.schema[id_col].dataType.simpleString()
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, hashes, places = [], [], []
+            ids, hashes, places, marks = [], [], [], []
             for doc, text in zip(batch["id"], batch["text"], strict=True):
                 runs, chosen = choose_seeds(hash_words(split_words(text)), window)
                 at = np.unique(chosen)
-                ids += [doc] * len(at)
-                hashes.append(runs[at])
-                places.append(at)
+                if len(at):
+                    whole = xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"))
+                    ids.append(np.full(len(at), doc))
+                    hashes.append(runs[at])
+                    places.append(at)
+                    marks.append(mix(at.astype(np.uint64) + np.uint64(whole)))
             if ids:
                 yield pd.DataFrame(
-                    {"id": ids, "seed": signed(np.concatenate(hashes)), "at": np.concatenate(places).astype(np.int32)}
+                    {
+                        "id": np.concatenate(ids),
+                        "seed": signed(np.concatenate(hashes)),
+                        "at": np.concatenate(places).astype(np.int32),
+                        "mark": signed(np.concatenate(marks)),
+                    }
                 )
 
-    found = source.mapInPandas(seeds, f"id {id_type}, seed long, at int")
-    # Counting keeps one row per seed and task, so a frequent passage costs little.
-    repeated = found.groupBy("seed").count().where("count > 1").select("seed")
-    places = found.join(repeated, "seed").groupBy("id").agg(F.collect_list("at").alias("at"))
+    source = docs.select(key.alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    found = source.mapInPandas(seeds, f"id {id_type}, seed long, at int, mark long")
+    # A mark stands for a text and a place in it; exact copies have equal marks.
+    # Aggregating keeps one row per seed and task, so a frequent passage costs little.
+    repeated = (
+        found.groupBy("seed")
+        .agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.count("*").alias("n"))
+        .where("low <> high")
+        .select("seed", F.ceil(F.col("n") / RANKED_ROWS).cast("int").alias("parts"))
+    )
+    places = (
+        found.select("id", "seed", "at")
+        .join(repeated, "seed")
+        .groupBy(F.col("id").alias("_id"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "parts"))).alias("_places"))
+        .select("_id", F.col("_places.at").alias("_places"), F.col("_places.parts").alias("_parts"))
+    )
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text, at in zip(batch["id"], batch["text"], batch["at"], strict=True):
+            batch = batch[batch["_places"].notna()]
+            found = []
+            for doc, text, at, parts in batch[[id_col, text_col, "_places", "_parts"]].itertuples(index=False, name=None):
                 words = hash_words(split_words(text))
                 runs, chosen = choose_seeds(words, window)
-                starts = np.flatnonzero(np.isin(chosen, at))
-                yield pd.DataFrame(
-                    {
-                        "seed": signed(runs[chosen[starts]]),
-                        "passage": signed(hash_runs(words, window)[starts]),
-                        "id": doc,
-                        "start": starts.astype(np.int32),
-                    }
+                place = np.minimum(np.searchsorted(at, chosen), len(at) - 1)
+                starts = np.flatnonzero(np.asarray(at)[place] == chosen)
+                found.append(
+                    (
+                        signed(runs[chosen[starts]]),
+                        signed(hash_runs(words, window)[starts]),
+                        np.asarray(parts, np.int32)[place[starts]],
+                        np.full(len(starts), doc),
+                        starts.astype(np.int32),
+                    )
                 )
+            if found:
+                columns = map(np.concatenate, zip(*found, strict=True))
+                yield pd.DataFrame(dict(zip(["seed", "passage", "parts", "id", "start"], columns, strict=True)))
 
-    windows = cut_lineage(
-        source.join(places, "id").mapInPandas(extend, f"seed long, passage long, id {id_type}, start int")
+    # Both joins with the texts move them by id in the same way, so Spark does it once.
+    windows = docs.join(places.hint("shuffle_hash"), key == F.col("_id"), "left").drop("_id").mapInPandas(
+        extend, f"seed long, passage long, parts int, id {id_type}, start int"
     )
-    # Seed and passage hash together identify the words by 128 bits.
-    first = windows.groupBy("seed", "passage").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-    later = windows.join(first.where("n > 1"), ["seed", "passage"]).where(F.struct("id", "start") != F.col("first"))
-    return later.groupBy("id").agg(F.collect_list("start").alias("starts"))
+    # Seed and passage hash together identify the words by 128 bits. Occurrences
+    # of frequent seeds are ranked in parts; the first of each part is ranked again.
+    same = ["seed", "passage"]
+    part = Window.partitionBy(*same, F.pmod(F.xxhash64("id"), F.col("parts"))).orderBy("id", "start")
+    ranked = windows.withColumn("rank", F.row_number().over(part))
+    firsts = ranked.where("rank = 1 and parts > 1").withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*same).orderBy("id", "start"))
+    )
+    later = ranked.unionByName(firsts).where("rank > 1")
+    starts = later.groupBy("id").agg(F.collect_list("start").alias("_starts"))
+
+    texts = source.select("id", F.md5("text").alias("digest"))
+    originals = texts.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    copies = texts.join(originals, "digest").where("id <> original").select("id", F.lit(True).alias("_copy")).distinct()
+    repeats = starts.join(copies, "id", "full").withColumnRenamed("id", "_id")
+    return docs.join(repeats.hint("shuffle_hash"), key == F.col("_id"), "left").drop("_id")
 
 
-def _with_starts(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    starts = repeated_starts(docs, window, id_col, text_col).withColumnRenamed("id", "_id")
-    return docs.join(starts, docs[id_col] == starts["_id"], "left").drop("_id")
+def _keep(text: str | None, starts: list[int] | None, copy: bool | None, window: int) -> tuple[list[bytes], int]:
+    """The words of ``text`` outside repeated windows, and how many others there are."""
+    words = split_words(text)
+    if copy is True and len(words) >= window:
+        return [], len(words)
+    if starts is None:
+        return words, 0
+    covered = covered_words(np.asarray(starts), len(words), window)
+    return [w for w, c in zip(words, covered.tolist(), strict=True) if not c], int(covered.sum())
 
 
 def summarise_removal(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,26 +170,21 @@ def summarise_removal(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str =
 
     ``kept_sha256`` is the digest of the kept words joined by single spaces.
     Words are whatever stands between ASCII white space; a null text has none.
-    Texts shorter than a window lose nothing. Ids should be unique: rows that
-    share an id are treated as copies of one place and lose each other's words.
+    Texts shorter than a window lose nothing. Rows with a null id keep all
+    words. Ids should be unique: rows that share one count as the same place.
     """
     narrow = docs.select(id_col, text_col)
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, starts in zip(batch[id_col], batch[text_col], batch["starts"], strict=True):
-                words, gone = split_words(text), 0
-                n_words = len(words)
-                if starts is not None:
-                    covered = covered_words(np.asarray(starts), n_words, window)
-                    gone = int(covered.sum())
-                    words = [w for w, c in zip(words, covered.tolist(), strict=True) if not c]
-                rows.append((doc, n_words, gone, hashlib.sha256(b" ".join(words)).hexdigest()))
+            for doc, text, starts, copy in batch[[id_col, text_col, "_starts", "_copy"]].itertuples(index=False, name=None):
+                kept, gone = _keep(text, starts, copy, window)
+                rows.append((doc, len(kept) + gone, gone, hashlib.sha256(b" ".join(kept)).hexdigest()))
             yield pd.DataFrame(rows, columns=[id_col, "n_words", "n_removed", "kept_sha256"])
 
     id_type = narrow.schema[id_col].dataType.simpleString()
-    return _with_starts(narrow, window, id_col, text_col).mapInPandas(
+    return _with_repeats(narrow, window, id_col, text_col).mapInPandas(
         remove, f"{id_col} {id_type}, n_words long, n_removed long, kept_sha256 string"
     )
 
@@ -154,15 +198,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "d
     """
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
+    def cut(texts: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.Series:
         out = []
-        for text, at in zip(texts, starts, strict=True):
-            if at is not None:
-                words = split_words(text)
-                covered = covered_words(np.asarray(at), len(words), window).tolist()
-                text = b" ".join(w for w, c in zip(words, covered, strict=True) if not c).decode("utf-8", "surrogatepass")
-            out.append(text)
+        for text, at, copy in zip(texts, starts, copies, strict=True):
+            kept, gone = _keep(text, at, copy, window)
+            out.append(b" ".join(kept).decode("utf-8", "surrogatepass") if gone else text)
         return pd.Series(out, dtype=object)
 
-    joined = _with_starts(docs, window, id_col, text_col)
-    return joined.withColumn(text_col, cut(F.col(text_col), F.col("starts"))).select(*docs.columns)
+    joined = _with_repeats(docs, window, id_col, text_col)
+    return joined.withColumn(text_col, cut(F.col(text_col), F.col("_starts"), F.col("_copy"))).select(*docs.columns)
