@@ -62,7 +62,7 @@ class WordTokens(dict):
         ids = np.array(self._tokenizer.encode(joined, add_special_tokens=False).ids, dtype="<u4")
         ends = np.flatnonzero(ids == self._mark)
         data, bounds = ids.tobytes(), (4 * np.concatenate([[-1], ends, [len(ids)]])).tolist()
-        for word, start, end in zip(plain, bounds, bounds[1:], strict=plain != []):
+        for word, start, end in zip(plain, bounds[:-1] if plain else [], bounds[1:] if plain else [], strict=True):
             self[word] = data[start + 4 : end]
         for word in new:
             if MARK in word:
