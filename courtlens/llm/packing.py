@@ -11,6 +11,7 @@ look up their sequence by length and rank.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
-from courtlens.llm.text import split_words
 from courtlens.plans.store import cut_lineage
 
 ship_with_tasks(__name__)
@@ -28,10 +28,11 @@ ship_with_tasks(__name__)
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 # Words whose tokens a task remembers before it starts over.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 TEXTS_AT_ONCE = 256
 # A character that is one token wherever it stands alone.
 MARK = b"|"
+_MARK_AFTER_WORD = re.compile(rb"(?<=[A-Za-z])([.,])(?=[\x20\x09-\x0D]|$)")
 # Pieces of one length that are ranked by one task.
 RANKED_PIECES = 1_000_000
 
@@ -72,7 +73,9 @@ class WordTokens(dict):
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """All ids of each text."""
         for group in batched(texts, TEXTS_AT_ONCE):
-            split = [split_words(text) for text in group]
+            # The tokenizer folds case and parts a word from the mark after it; doing
+            # so here leaves fewer different words to encode.
+            split = [_MARK_AFTER_WORD.sub(rb" \1", (t or "").encode("utf-8", "surrogatepass").lower()).split() for t in group]
             self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.__getitem__, words))
