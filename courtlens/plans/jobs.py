@@ -198,7 +198,7 @@ def match_count_by_date(spark: SparkSession, data_dir: str, word: str = DEFAULT_
 
 def match_rates_for_words(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """match_rate_by_state for every distinct word of ``words`` from one scan."""
-    return matching.match_rates_for_words(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
+    return matching.match_rates_for_words(raw_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
 
 
 def cases_matching(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
@@ -231,7 +231,7 @@ def state_rate_map(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD)
 
 def word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """Share of each date's tokens equal to each listed word (dense over words and dates)."""
-    return trends.word_frequency(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
+    return trends.word_frequency(raw_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
 
 
 def tokens_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def date_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_series(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """One row per axis date with the listed words' frequencies as an array."""
-    return trends.frequency_series(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
+    return trends.frequency_series(raw_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
 
 
 def case_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +256,7 @@ def case_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency_by_state(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """Share of each state's tokens equal to each listed word."""
-    return trends.word_frequency_by_state(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
+    return trends.word_frequency_by_state(raw_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
 
 
 def token_counts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +375,7 @@ def approx_top_words_by_date(spark: SparkSession, data_dir: str, s: float = 0.01
 
 def approx_word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """Count-min estimates of the listed words' frequency per date."""
-    return approx.approx_word_frequency(raw_tables(spark, data_dir), list(words or DEFAULT_WORDS))
+    return approx.approx_word_frequency(raw_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
 
 
 def approx_match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
@@ -456,7 +456,7 @@ def stream_word_frequency(
 ) -> DataFrame:
     """word_frequency of the listed words kept current by a stream."""
     root = root or _stream_root(spark, "word-frequency")
-    return sq.stream_word_frequency(spark, landing_stream(spark, data_dir), root, list(words or DEFAULT_WORDS))
+    return sq.stream_word_frequency(spark, landing_stream(spark, data_dir), root, list(DEFAULT_WORDS if words is None else words))
 
 
 def stream_prompt_answers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

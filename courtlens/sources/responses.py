@@ -6,9 +6,9 @@ be landed several times and the earliest landing (lowest ``fetch_seq``) is the
 one kept. Bodies are JSON pages ``{count, next, previous, results: [case...]}``.
 
 Bodies are decoded once with ``from_json`` against a declared schema that
-holds only the fields the analytics read; Spark's parser skips the rest. A
-body is checked for being valid JSON only when the typed parse flags it, so
-the common case costs a single parse.
+holds only the fields the analytics read; Spark's parser skips the rest. Only
+pages that do not fit the schema are parsed again, result by result, so one
+odd result never costs its page and the common case costs a single parse.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ CASE_SCHEMA = (
     "court: struct<name_abbreviation: string>, "
     "casebody: struct<data: struct<opinions: array<struct<text: string>>>>>"
 )
-PAGE_SCHEMA = f"struct<next: string, results: array<{CASE_SCHEMA}>, _corrupt_record: string>"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+PAGE_SCHEMA = f"struct<next: string, results: array<{CASE_SCHEMA}>>"
+# The same page with its results left as JSON text.
+LOOSE_PAGE_SCHEMA = "struct<next: string, results: array<string>>"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 FLAT_COLUMNS = [
     "fetch_seq", "result_pos", "jurisdiction", "source_id", "case_name",
@@ -95,8 +97,8 @@ def kept_responses(
     to the table (re-fetches and double writes), so when their measured sizes
     allow, losers are dropped by a broadcast anti-join and only rows of copied
     ids are shuffled to collapse them; every other body stays where it was
-    read. Otherwise full rows join the winners on fetch_seq, which moves each
-    kept body once.
+    read. Otherwise the same anti-join is a shuffle, which moves each kept body
+    once. Landings without a url are never beaten.
     """
     meta = responses.select("url", "fetch_seq", "jurisdiction")
     rows = responses.select(*LANDING_COLUMNS)
@@ -124,10 +126,7 @@ def kept_responses(
         single = alive.join(F.broadcast(copied), "fetch_seq", "left_anti")
         collapsed = alive.join(F.broadcast(copied), "fetch_seq", "left_semi").dropDuplicates(["fetch_seq"])
         return single.unionByName(collapsed).select(*LANDING_COLUMNS)
-    winners = first_per_url(meta)
-    if jurisdiction is not None:
-        winners = winners.where(F.col("jurisdiction") == F.lit(jurisdiction))
-    joined = rows.join(winners.select("fetch_seq"), "fetch_seq", "left_semi")
+    joined = rows.join(losers, "fetch_seq", "left_anti")
     return joined.dropDuplicates(["fetch_seq"]).select(*LANDING_COLUMNS)
 
 
@@ -160,25 +159,49 @@ def _closed(body: Column) -> Column:
     )
 
 
+def _is_one_json_value(body: Column) -> Column:
+    """True when ``body`` is exactly one valid JSON value.
+
+    Spark's JSON reader stops after the first value, so the body is read inside
+    an array and inside an object: text after it breaks one or the other.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    in_object = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "map<string,string>", _JSON_OPTIONS)
+    return F.coalesce((F.size(in_array) == 1) & (F.size(in_object) == 1), F.lit(False))
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Attach the typed page (``page``) and a rejection ``reason`` to each landing.
 
     reason is null for a usable page, else 'null_body', 'not_json' (not one
     complete valid JSON value) or 'no_results' (valid JSON without a
-    ``results`` array). The schema-free checks run only on rows the typed
-    parse could not take.
+    ``results`` array). A result that does not fit the schema keeps its place
+    with the fields that do. Pages are read inside an array, which text after
+    the page breaks; the further checks run only on pages this parse could not
+    take.
     """
-    parsed = responses.withColumn("page", F.from_json("body", PAGE_SCHEMA, _JSON_OPTIONS))
-    clean = F.col("page.results").isNotNull() & F.col("page._corrupt_record").isNull()
-    results_is_array = F.json_array_length(F.get_json_object("body", "$.results")).isNotNull()
-    closed = _closed(F.col("body"))
+    body = F.col("body")
+    typed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{PAGE_SCHEMA}>", _JSON_OPTIONS)
+    parsed = responses.withColumn("_pages", typed)
+    clean = F.coalesce((F.size("_pages") == 1) & F.get("_pages", F.lit(0))["results"].isNotNull(), F.lit(False))
+    clean &= _closed(body)
+    loose = F.from_json(body, LOOSE_PAGE_SCHEMA, _JSON_OPTIONS)
+    rebuilt = F.struct(
+        loose["next"].alias("next"),
+        F.transform(loose["results"], lambda r: F.from_json(r, CASE_SCHEMA, _JSON_OPTIONS)).alias("results"),
+    )
     reason = (
-        F.when(F.col("body").isNull(), F.lit("null_body"))
-        .when(clean & closed, F.lit(None).cast("string"))
-        .when(F.get_json_object("body", "$").isNull() | ~closed, F.lit("not_json"))
-        .when(~results_is_array, F.lit("no_results"))
+        F.when(body.isNull(), F.lit("null_body"))
+        .when(F.col("_clean"), F.lit(None).cast("string"))
+        .when(~_is_one_json_value(body), F.lit("not_json"))
+        .when(F.col("page.results").isNull(), F.lit("no_results"))
+    )
+    return (
+        parsed.withColumn("_clean", clean)
+        .withColumn("page", F.when(F.col("_clean"), F.get("_pages", F.lit(0))).otherwise(rebuilt))
+        .withColumn("reason", reason)
+        .drop("_pages", "_clean")
     )
-    return parsed.withColumn("reason", reason)
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
