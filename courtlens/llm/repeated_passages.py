@@ -119,10 +119,11 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
                 runs, chosen = choose_seeds(words, window)
                 place = np.minimum(np.searchsorted(at, chosen), len(at) - 1)
                 starts = np.flatnonzero(np.asarray(at)[place] == chosen)
+                passages = hash_runs(words, window)[starts]
                 found.append(
                     (
-                        signed(runs[chosen[starts]]),
-                        signed(hash_runs(words, window)[starts]),
+                        signed(mix(runs[chosen[starts]] + passages)),
+                        (passages >> np.uint64(32)).astype(np.uint32).view(np.int32),
                         np.asarray(parts, np.int32)[place[starts]],
                         np.full(len(starts), doc),
                         starts.astype(np.int32),
@@ -130,21 +131,22 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
                 )
             if found:
                 columns = map(np.concatenate, zip(*found, strict=True))
-                yield pd.DataFrame(dict(zip(["seed", "passage", "parts", "id", "start"], columns, strict=True)))
+                yield pd.DataFrame(dict(zip(["passage", "check", "parts", "id", "start"], columns, strict=True)))
 
     # Both joins with the texts move them by id in the same way, so Spark does it once.
     windows = docs.join(places.hint("shuffle_hash"), key == F.col("_id"), "left").drop("_id").mapInPandas(
-        extend, f"seed long, passage long, parts int, id {id_type}, start int"
+        extend, f"passage long, check int, parts int, id {id_type}, start int"
     )
-    # Seed and passage hash together identify the words by 128 bits. Occurrences
-    # of frequent seeds are ranked in parts; the first of each part is ranked again.
-    same = ["seed", "passage"]
+    # Both hashes together identify the words by 96 bits. Occurrences of frequent
+    # seeds are ranked in parts; the first of each part is ranked again.
+    same = ["passage", "check"]
     part = Window.partitionBy(*same, F.pmod(F.xxhash64("id"), F.col("parts"))).orderBy("id", "start")
     ranked = windows.withColumn("rank", F.row_number().over(part))
-    firsts = ranked.where("rank = 1 and parts > 1").withColumn(
+    # Both branches read the same columns and all ranks, so the windows move once.
+    firsts = ranked.where("rank in (0, 1) and parts > 1").withColumn(
         "rank", F.row_number().over(Window.partitionBy(*same).orderBy("id", "start"))
     )
-    later = ranked.unionByName(firsts).where("rank > 1")
+    later = ranked.unionByName(firsts).where("rank > 1 and parts > 0")
     starts = later.groupBy("id").agg(F.collect_list("start").alias("_starts"))
 
     texts = source.select("id", F.md5("text").alias("digest"))
