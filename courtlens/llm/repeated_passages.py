@@ -81,20 +81,25 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
                     ids.append(np.full(len(at), doc))
                     hashes.append(runs[at])
                     places.append(at)
-                    marks.append(mix(at.astype(np.uint64) + np.uint64(whole)))
+                    marks.append((mix(at.astype(np.uint64) + np.uint64(whole)) >> np.uint64(32)).astype(np.uint32))
             if ids:
                 yield pd.DataFrame(
                     {
                         "id": np.concatenate(ids),
                         "seed": signed(np.concatenate(hashes)),
                         "at": np.concatenate(places).astype(np.int32),
-                        "mark": signed(np.concatenate(marks)),
+                        "mark": np.concatenate(marks).view(np.int32),
                     }
                 )
 
     source = docs.select(key.alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    found = source.mapInPandas(seeds, f"id {id_type}, seed long, at int, mark long")
+    texts = source.select("id", F.md5("text").alias("digest"))
+    originals = texts.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    copies = texts.join(originals, "digest").where("id <> original").select("id", F.lit(True).alias("_copy")).distinct()
+
+    found = source.mapInPandas(seeds, f"id {id_type}, seed long, at int, mark int")
     # A mark stands for a text and a place in it; exact copies have equal marks.
+    # Others agree once in four billion times, and then a seed of two is missed.
     # Aggregating keeps one row per seed and task, so a frequent passage costs little.
     repeated = (
         found.groupBy("seed")
@@ -107,6 +112,7 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
         .join(repeated, "seed")
         .groupBy(F.col("id").alias("_id"))
         .agg(F.sort_array(F.collect_list(F.struct("at", "parts"))).alias("_places"))
+        .join(copies.select(F.col("id").alias("_id")), "_id", "left_anti")
         .select("_id", F.col("_places.at").alias("_places"), F.col("_places.parts").alias("_parts"))
     )
 
@@ -149,9 +155,6 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
     later = ranked.unionByName(firsts).where("rank > 1 and parts > 0")
     starts = later.groupBy("id").agg(F.collect_list("start").alias("_starts"))
 
-    texts = source.select("id", F.md5("text").alias("digest"))
-    originals = texts.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    copies = texts.join(originals, "digest").where("id <> original").select("id", F.lit(True).alias("_copy")).distinct()
     repeats = starts.join(copies, "id", "full").withColumnRenamed("id", "_id")
     return docs.join(repeats.hint("shuffle_hash"), key == F.col("_id"), "left").drop("_id")
 
