@@ -137,6 +137,25 @@ def train_classifier(ordinary: list[str], seed: int = 3) -> tuple[list[str], lis
     return families, grams, weights, bias, least
 
 
+def telling_words(grams: list[str], weights: np.ndarray, bias: np.ndarray, ordinary: list[str]) -> list[str]:
+    """Words of which a paragraph needs one at least to be taken for a licence.
+
+    Frequent words are left out as long as all n-grams made of such words
+    together cannot lift any family over the unknown class.
+    """
+    lead = np.maximum(weights[:, :-1] - weights[:, -1:], 0)
+    gap = bias[-1] - bias[:-1]
+    parts = [set(g.split()) for g in grams]
+    counts = Counter(w for text in ordinary for w in set(_plain_words(text)))
+    words = sorted(set().union(*parts), key=lambda w: (-counts[w], w))
+    common: set[str] = set()
+    for word in words:
+        within = [p <= common | {word} for p in parts]
+        if (lead[within].sum(axis=0) < gap).all():
+            common.add(word)
+    return [w for w in words if w not in common]
+
+
 def split_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, paragraph, body): the lines of every text, numbered from 0."""
     return docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "body"))
@@ -159,9 +178,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     model = spark.createDataFrame(
         [(g, [float(v) for v in w]) for g, w in zip(grams, weights, strict=True)], "gram string, weights array<double>"
     )
-    # Words without which no family can beat the unknown class.
-    lead = weights[:, :-1].max(axis=1) - weights[:, -1]
-    evidence = sorted({w for g, v in zip(grams, lead, strict=True) if v > 0 for w in g.split()})
+    evidence = telling_words(grams, weights, bias, sample)
     some = F.arrays_overlap("words", F.array(*map(F.lit, evidence)))
     likely = cut_lineage(
         paragraphs.withColumn("words", _words(F.col("body"))).where(some).select("id", "paragraph", "words").distinct()
