@@ -10,7 +10,7 @@ its windows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,6 +150,18 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return train_network([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
+def predict_languages(texts: Iterable[str | None], model: LanguageModel | None) -> pd.DataFrame:
+    """``lang_pred`` and ``score`` of each text, see :func:`identify_languages`."""
+    found = []
+    for text in texts:
+        if model is None or not text or not _LETTER.search(text):
+            found.append((UNDETERMINED, 0.0))
+            continue
+        mean = model.probabilities(cut_windows(text.encode("utf-8", "surrogatepass"))).mean(axis=0)
+        found.append((model.languages[int(mean.argmax())], min(1.0, float(mean.max()))))
+    return pd.DataFrame(found, columns=["lang_pred", "score"])
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -163,17 +175,24 @@ def identify_languages(
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                if model is None or not text or not _LETTER.search(text):
-                    found.append((UNDETERMINED, 0.0))
-                    continue
-                mean = model.probabilities(cut_windows(text.encode("utf-8", "surrogatepass"))).mean(axis=0)
-                found.append((model.languages[int(mean.argmax())], min(1.0, float(mean.max()))))
-            yield pd.DataFrame(found, columns=["lang_pred", "score"]).assign(id=batch["id"].to_numpy())
+            yield predict_languages(batch["text"], model).assign(id=batch["id"].to_numpy())
 
     id_type = source.schema["id"].dataType.simpleString()
     return (
         source.mapInPandas(predict, f"id {id_type}, lang_pred string, score double")
         .withColumnRenamed("id", id_col)
     )
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a language, all columns unchanged.
+
+    Each row is judged where it is read, so no text moves between tasks. Without
+    a model no text has a language and no row stays.
+    """
+
+    @F.pandas_udf("boolean")
+    def identified(texts: pd.Series) -> pd.Series:
+        return predict_languages(texts, model)["lang_pred"] != UNDETERMINED
+
+    return docs.where(identified(F.col(text_col)))

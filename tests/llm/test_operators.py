@@ -239,6 +239,8 @@ def test_languages_and_toxicity_are_learned(spark):
     docs = spark.createDataFrame(pd.DataFrame({"doc_id": range(4), "text": [make("aa", 9), make("bb", 300), "12 !", None]}))
     found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()}
     assert found == {0: "aa", 1: "bb", 2: "und", 3: "und"}
+    assert [r.doc_id for r in language.keep_identified(docs, model).orderBy("doc_id").collect()] == [0, 1]
+    assert language.keep_identified(docs, None).count() == 0
 
     plain = [make("aa", 60) for _ in range(300)]
     rude = [f"{make('aa', 30)} {rng.choice(['grobian', 'schurke'])} {make('aa', 30)}" for _ in range(60)]
