@@ -32,7 +32,7 @@ def _rates(rows: DataFrame, keys: list[str], match: Column) -> DataFrame:
 
 def match_counts_by(tables: Tables, keys: list[str], word: str) -> DataFrame:
     """n_cases, n_matching and rate of located cases per ``keys``."""
-    rows = located_cases(tables, ["case_id", "case_body"])
+    rows = located_cases(tables, ["case_body"])
     return _rates(rows, keys, like_contains(F.col("case_body"), word))
 
 
@@ -87,7 +87,7 @@ def match_rates_for_words(tables: Tables, words: list[str]) -> DataFrame:
     distinct = list(dict.fromkeys(words))
     if not distinct:
         return tables.states.sparkSession.createDataFrame([], "word string, state_abbr string, rate double")
-    rows = located_cases(tables, ["case_id", "case_body"])
+    rows = located_cases(tables, ["case_body"])
     aggs = [F.count_if(like_contains(F.col("case_body"), w)).alias(f"_m{i}") for i, w in enumerate(distinct)]
     wide = rows.groupBy("state_abbr").agg(F.count(F.lit(1)).alias("n_cases"), *aggs)
     pairs = F.array(

@@ -39,6 +39,7 @@ def raw_tables(
     jurisdiction: str = rs.DEFAULT_JURISDICTION,
     date_min: str = rs.DEFAULT_DATE_MIN,
     with_body: bool = True,
+    numbered: bool = True,
 ) -> tb.Tables:
     """The three stored tables built from the raw inputs in ``data_dir``."""
     return tb.build_tables(
@@ -48,12 +49,18 @@ def raw_tables(
         jurisdiction,
         date_min,
         with_body,
+        numbered,
     )
 
 
 def count_tables(spark: SparkSession, data_dir: str) -> tb.Tables:
-    """Stored tables without opinion texts, for answers that only count cases."""
-    return raw_tables(spark, data_dir, with_body=False)
+    """Tables without opinion texts and case numbers, for answers that only count cases."""
+    return raw_tables(spark, data_dir, with_body=False, numbered=False)
+
+
+def text_tables(spark: SparkSession, data_dir: str) -> tb.Tables:
+    """Tables without case numbers, for answers that read every text once."""
+    return raw_tables(spark, data_dir, numbered=False)
 
 
 # Loading -----------------------------------------------------------------
@@ -168,37 +175,37 @@ def states_without_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rate_by_state(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Share of each state's located cases whose text contains ``word``."""
-    return matching.match_rate_by_state(raw_tables(spark, data_dir), word)
+    return matching.match_rate_by_state(text_tables(spark, data_dir), word)
 
 
 def match_rate_by_court(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Cases, matches and match rate of ``word`` per court."""
-    return matching.match_rate_by_court(raw_tables(spark, data_dir), word)
+    return matching.match_rate_by_court(text_tables(spark, data_dir), word)
 
 
 def match_rate_by_circuit(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Cases, matches and match rate of ``word`` per appeals circuit."""
-    return matching.match_rate_by_circuit(raw_tables(spark, data_dir), word)
+    return matching.match_rate_by_circuit(text_tables(spark, data_dir), word)
 
 
 def match_rate_by_census_region(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Cases, matches and match rate of ``word`` per census region."""
-    return matching.match_rate_by_census_region(raw_tables(spark, data_dir), word)
+    return matching.match_rate_by_census_region(text_tables(spark, data_dir), word)
 
 
 def match_rate_by_census_division(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Cases, matches and match rate of ``word`` per census region and division."""
-    return matching.match_rate_by_census_division(raw_tables(spark, data_dir), word)
+    return matching.match_rate_by_census_division(text_tables(spark, data_dir), word)
 
 
 def match_count_by_date(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Cases, matches and match rate of ``word`` per decision date, over all stored cases."""
-    return matching.match_count_by_date(raw_tables(spark, data_dir), word)
+    return matching.match_count_by_date(text_tables(spark, data_dir), word)
 
 
 def match_rates_for_words(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """match_rate_by_state for every distinct word of ``words`` from one scan."""
-    return matching.match_rates_for_words(raw_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
+    return matching.match_rates_for_words(text_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
 
 
 def cases_matching(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
@@ -223,7 +230,7 @@ def case_table(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) ->
 
 def state_rate_map(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
     """Map dataset: match rate of ``word`` per state, rounded to two places as Python rounds."""
-    return matching.state_rate_map(raw_tables(spark, data_dir), word)
+    return matching.state_rate_map(text_tables(spark, data_dir), word)
 
 
 # Trends ------------------------------------------------------------------
@@ -231,17 +238,17 @@ def state_rate_map(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD)
 
 def word_frequency(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """Share of each date's tokens equal to each listed word (dense over words and dates)."""
-    return trends.word_frequency(raw_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
+    return trends.word_frequency(text_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
 
 
 def tokens_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases and whitespace tokens per exact decision-date text."""
-    return trends.tokens_by_date(raw_tables(spark, data_dir))
+    return trends.tokens_by_date(text_tables(spark, data_dir))
 
 
 def date_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision dates in the order their first case was loaded."""
-    return trends.date_axis(count_tables(spark, data_dir))
+    return trends.date_axis(raw_tables(spark, data_dir, with_body=False))
 
 
 def frequency_series(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
@@ -256,7 +263,7 @@ def case_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency_by_state(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """Share of each state's tokens equal to each listed word."""
-    return trends.word_frequency_by_state(raw_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
+    return trends.word_frequency_by_state(text_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
 
 
 def token_counts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +444,7 @@ def stream_ingest_cases(spark: SparkSession, data_dir: str, root: str | None = N
 
 def stream_cases_by_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """cases_by_state kept current by a stream over the landing table."""
-    tables = raw_tables(spark, data_dir)
+    tables = count_tables(spark, data_dir)
     root = root or _stream_root(spark, "cases-by-state")
     return sq.stream_cases_by_state(spark, landing_stream(spark, data_dir), root, tables)
 
@@ -446,7 +453,7 @@ def stream_match_rate_by_state(
     spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD, root: str | None = None
 ) -> DataFrame:
     """match_rate_by_state of ``word`` kept current by a stream."""
-    tables = raw_tables(spark, data_dir)
+    tables = count_tables(spark, data_dir)
     root = root or _stream_root(spark, "match-rate")
     return sq.stream_match_rate_by_state(spark, landing_stream(spark, data_dir), root, tables, word)
 

@@ -87,18 +87,15 @@ def load_courts(court_pages: DataFrame, states: DataFrame, url: str = LISTING_UR
     return courts_from_raw(extract_courts(court_pages, url), states)
 
 
-def stage_cases(responses: DataFrame, jurisdiction: str, date_min: str, with_body: bool = True) -> DataFrame:
-    """In-window case rows of the kept pages, decoded once and written.
+def window_cases(responses: DataFrame, jurisdiction: str, date_min: str, with_body: bool = True) -> DataFrame:
+    """In-window case rows of the kept pages, not numbered yet.
 
     ``rank`` is a case's index among its page's in-window results, taken from
-    the filtered results array, so numbering needs no sort of the rows. The
-    written table lets numbering and the court lookup read narrow columns, and
-    the bodies are read back from Parquet instead of being parsed again. Without
-    ``with_body`` the opinion texts are neither assembled nor written, for
-    answers that only count cases.
+    the filtered results array, so numbering needs no sort of the rows. Without
+    ``with_body`` the opinion texts are not assembled.
     """
     pages = rs.windowed_pages(responses, jurisdiction, date_min)
-    rows = pages.select("fetch_seq", F.posexplode("cases").alias("rank", "_c")).select(
+    return pages.select("fetch_seq", F.posexplode("cases").alias("rank", "_c")).select(
         "fetch_seq",
         F.col("rank").cast("long").alias("rank"),
         F.col("_c.result_pos").cast("int").alias("result_pos"),
@@ -109,7 +106,6 @@ def stage_cases(responses: DataFrame, jurisdiction: str, date_min: str, with_bod
         F.col("_c.case.court.name_abbreviation").alias("court_abbr"),
         *([rs.opinion_text(F.col("_c.case.casebody.data.opinions")).alias("case_body")] if with_body else []),
     )
-    return store.cut_lineage(rows)
 
 
 def court_keys(courts: DataFrame) -> DataFrame:
@@ -134,25 +130,23 @@ def wildcard_court_map(abbrs: DataFrame, courts: DataFrame) -> DataFrame:
     )
 
 
-def link_courts(
-    rows: DataFrame, courts: DataFrame, wild_map: DataFrame | None, wild_rows: int | None = None
-) -> DataFrame:
+def link_courts(rows: DataFrame, courts: DataFrame) -> DataFrame:
     """Attach ``court_id`` to rows carrying ``court_abbr``; never drops or repeats rows.
 
     Plain abbreviations use an equi-join on the folded text against the
-    broadcast court keys; abbreviations holding '%' or '_' use the small
-    precomputed wildcard map.
+    broadcast court keys. The few that hold '%' or '_' are compared with the
+    list of all courts, which only those rows receive.
     """
-    keyed = rows.withColumn(
-        "_cite_key", F.when(~has_like_wildcard(F.col("court_abbr")), ascii_fold(F.col("court_abbr")))
+    is_wild = has_like_wildcard(F.col("court_abbr"))
+    keyed = rows.withColumn("_cite_key", F.when(~is_wild, ascii_fold(F.col("court_abbr")))).withColumn("_wild", is_wild)
+    listed = courts.agg(F.collect_list(F.struct("citation", "court_id")).alias("_courts")).withColumn("_wild", F.lit(True))
+    fitting = F.filter("_courts", lambda c: F.coalesce(like_matches(c["citation"], F.col("court_abbr")), F.lit(False)))
+    return (
+        keyed.join(F.broadcast(court_keys(courts)), "_cite_key", "left")
+        .join(F.broadcast(listed), "_wild", "left")
+        .withColumn("court_id", F.coalesce("_plain_court_id", F.array_min(F.transform(fitting, lambda c: c["court_id"]))))
+        .drop("_cite_key", "_plain_court_id", "_wild", "_courts")
     )
-    out = keyed.join(F.broadcast(court_keys(courts)), "_cite_key", "left")
-    if wild_map is not None:
-        out = join_small(out, wild_map, "court_abbr", "left", known_rows=wild_rows)
-        court_id = F.coalesce(F.col("_plain_court_id"), F.col("_wild_court_id"))
-    else:
-        court_id = F.col("_plain_court_id")
-    return out.withColumn("court_id", court_id).drop("_cite_key", "_plain_court_id", "_wild_court_id")
 
 
 def load_cases(
@@ -167,23 +161,17 @@ def load_cases(
 
     case_id counts from ``first_id`` without gaps in (fetch_seq, result_pos)
     order: a page's offset is a prefix sum over per-page counts, plus the
-    case's rank inside its page. Bodies are decoded once (see
-    :func:`stage_cases`) and never sorted or gathered.
+    case's rank inside its page. The rows are written once before they are
+    numbered, so bodies are decoded once and never sorted or gathered.
     """
-    staged = stage_cases(responses, jurisdiction, date_min, with_body)
-    is_wild = has_like_wildcard(F.col("court_abbr"))
-    sizes = staged.agg(
-        F.countDistinct("fetch_seq").alias("pages"), F.countDistinct(F.when(is_wild, F.col("court_abbr"))).alias("wild")
-    ).first()
-    n_pages, n_wild = sizes["pages"], sizes["wild"]
+    staged = store.cut_lineage(window_cases(responses, jurisdiction, date_min, with_body))
+    n_pages = staged.select("fetch_seq").distinct().count()
     per_page = staged.groupBy("fetch_seq").agg(F.count(F.lit(1)).alias("n_cases"))
     offsets = prefix_offsets(per_page, "fetch_seq", "n_cases").select("fetch_seq", "offset")
-    wild = staged.select("court_abbr").where(is_wild).distinct()
-    wild_map = wildcard_court_map(wild, courts)
     numbered = join_small(staged, offsets, "fetch_seq", known_rows=n_pages)
     rows = numbered.withColumn("case_id", (F.col("offset") + F.col("rank") + F.lit(first_id)).cast("long"))
     columns = CASES_COLUMNS if with_body else [c for c in CASES_COLUMNS if c != "case_body"]
-    return link_courts(rows, courts, wild_map, n_wild).select(*columns)
+    return link_courts(rows, courts).select(*columns)
 
 
 def build_tables(
@@ -193,18 +181,23 @@ def build_tables(
     jurisdiction: str = rs.DEFAULT_JURISDICTION,
     date_min: str = rs.DEFAULT_DATE_MIN,
     with_body: bool = True,
+    numbered: bool = True,
 ) -> Tables:
     """All three stored tables from the raw inputs, in dependency order.
 
-    ``with_body=False`` leaves ``case_body`` out of the cases table, for
-    answers that only count or group cases.
+    ``with_body=False`` leaves ``case_body`` out of the cases table.
+    ``numbered=False`` leaves out ``case_id``: the cases are then a lazy plan
+    that an answer reads in one pass, without a written copy of the corpus.
     """
     # The states table is a projection of one small sheet and is cheaper to
     # recompute than to store; the courts table needs the HTML parse, so it is
     # written once and every later use reads the written rows.
     states = load_states(sheet)
     courts = store.cut_lineage(load_courts(court_pages, states))
-    cases = load_cases(responses, courts, jurisdiction, date_min, with_body=with_body)
+    if numbered:
+        cases = load_cases(responses, courts, jurisdiction, date_min, with_body=with_body)
+    else:
+        cases = link_courts(window_cases(responses, jurisdiction, date_min, with_body), courts)
     return Tables(states, courts, cases)
 
 
@@ -242,8 +235,7 @@ def court_dimension(tables: Tables) -> DataFrame:
 
 def located_cases(tables: Tables, case_columns: list[str] | None = None) -> DataFrame:
     """Cases linked to a court whose state exists, with court and state attributes."""
-    cols = case_columns or ["case_id"]
-    cases = tables.cases.where(F.col("court_id").isNotNull()).select(*dict.fromkeys(["court_id", *cols]))
+    cases = tables.cases.where(F.col("court_id").isNotNull()).select(*dict.fromkeys(["court_id", *(case_columns or [])]))
     return cases.join(F.broadcast(court_dimension(tables)), "court_id")
 
 

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtlens.functions.text import count_token, has_like_wildcard, like_contains, n_tokens, ratio
+from courtlens.functions.text import count_token, like_contains, n_tokens, ratio
 from courtlens.operators.prompts import parse_commands
-from courtlens.plans.tables import Tables, court_dimension, link_courts, wildcard_court_map
+from courtlens.plans.tables import Tables, court_dimension, link_courts
 from courtlens.sources import responses as rs
 from courtlens.streaming.landing import current_output, run_landing_stream
 
@@ -57,11 +57,7 @@ def _windowed(pages: DataFrame) -> DataFrame:
 
 
 def _located(pages: DataFrame, tables: Tables) -> DataFrame:
-    rows = _windowed(pages)
-    wild = wildcard_court_map(
-        rows.select("court_abbr").where(has_like_wildcard(F.col("court_abbr"))).distinct(), tables.courts
-    )
-    linked = link_courts(rows, tables.courts, wild)
+    linked = link_courts(_windowed(pages), tables.courts)
     return linked.join(F.broadcast(court_dimension(tables)), "court_id")
 
 

@@ -76,3 +76,12 @@ def test_top_words_limit_before_shuffle(stored):
 def test_word_frequency_does_not_explode_tokens(stored):
     text = plan(trends.word_frequency(stored, ["the", "women"]))
     assert "Generate explode(split" not in text
+
+
+@pytest.mark.parametrize("job", [jobs.cases_by_state, jobs.match_rate_by_state, jobs.word_frequency])
+def test_answers_from_raw_write_no_copy_of_the_cases(spark, data_root, monkeypatch, job):
+    written = []
+    keep = tb.store.cut_lineage
+    monkeypatch.setattr(tb.store, "cut_lineage", lambda df: written.append(df.columns) or keep(df))
+    job(spark, str(data_root / "sf0.001"))
+    assert written == [tb.COURTS_COLUMNS]

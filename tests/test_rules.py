@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtlens.functions import text as tx
-from courtlens.plans.tables import Tables, court_keys, courts_from_raw, link_courts, wildcard_court_map
+from courtlens.plans.tables import Tables, court_keys, courts_from_raw, link_courts
 from courtlens.operators import counts, matching, trends
 from courtlens.sources import responses as rs
 
@@ -158,8 +158,7 @@ def test_court_lookup_keeps_rows_and_takes_lowest_id(spark):
         [(5, "D. Q."), (2, "d. q."), (7, "E.D. Q.")], "court_id bigint, citation string"
     )
     rows = spark.createDataFrame([("D. Q.",), ("E.D. _.",), ("zz",), (None,), ("D. Q.",)], "court_abbr string")
-    wild = wildcard_court_map(rows.where(tx.has_like_wildcard(F.col("court_abbr"))).distinct(), courts)
-    got = sorted((r.court_abbr or "", r.court_id or 0) for r in link_courts(rows, courts, wild).collect())
+    got = sorted((r.court_abbr or "", r.court_id or 0) for r in link_courts(rows, courts).collect())
     assert got == [("", 0), ("D. Q.", 2), ("D. Q.", 2), ("E.D. _.", 7), ("zz", 0)]
     assert court_keys(courts).count() == 2
 
