@@ -66,9 +66,16 @@ def text_tables(spark: SparkSession, data_dir: str) -> tb.Tables:
 # Loading -----------------------------------------------------------------
 
 
-def load_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored states table: numeric id and the six kept sheet fields, copied exactly."""
-    return _load_states(read(spark, data_dir, "state_sheet"))
+def _courts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The courts built from the raw inputs, not written."""
+    return tb.load_courts(read(spark, data_dir, "court_pages"), _load_states(read(spark, data_dir, "state_sheet")))
+
+
+def load_states(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the stored states table: numeric id and the six kept sheet fields, copied exactly."""
+    root = root or store.store_root(spark)
+    store.write_version(spark, root, {"states": _load_states(read(spark, data_dir, "state_sheet"))})
+    return store.read_latest(spark, root, "states")
 
 
 def extract_courts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +83,31 @@ def extract_courts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extract_courts(read(spark, data_dir, "court_pages"))
 
 
-def load_courts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored courts table: typed fields, circuit number and the state each court belongs to."""
-    states = _load_states(read(spark, data_dir, "state_sheet"))
-    return tb.load_courts(read(spark, data_dir, "court_pages"), states)
+def load_courts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the stored courts table: typed fields, circuit number and the state each court belongs to."""
+    root = root or store.store_root(spark)
+    states = load_states(spark, data_dir, root)
+    store.write_version(spark, root, {"courts": tb.load_courts(read(spark, data_dir, "court_pages"), states)})
+    return store.read_latest(spark, root, "courts")
+
 
+def merge_responses(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = rs.DEFAULT_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Append landings from ``cutoff`` on to the stored responses, new urls only.
 
-def merge_responses(spark: SparkSession, data_dir: str, cutoff: dt.datetime = rs.DEFAULT_CUTOFF) -> DataFrame:
-    """Landings before ``cutoff`` are stored; later ones add only urls not stored yet."""
-    return rs.merge_responses(read(spark, data_dir, "responses"), cutoff)
+    A ``root`` without stored responses starts with the landings before
+    ``cutoff``; stored ones are never replaced.
+    """
+    root = root or f"{store.store_root(spark)}/responses-{store.new_version()}"
+    landed = read(spark, data_dir, "responses")
+    if store.read_appended(spark, root, "responses") is None:
+        before = landed.where(F.col("fetched_at") < rs.cutoff_literal(cutoff))
+        store.write_version(spark, root, {"responses": rs.first_per_url(before.select(*rs.LANDING_COLUMNS))})
+    after = landed.where(F.col("fetched_at") >= rs.cutoff_literal(cutoff))
+    stored = store.read_appended(spark, root, "responses")
+    store.write_version(spark, root, {"responses": rs.append_new_urls(stored, after)})
+    return store.read_appended(spark, root, "responses")
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +115,9 @@ def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.rejected_responses(read(spark, data_dir, "responses"))
 
 
-def flatten_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per case result of the kept, decodable pages."""
+def flatten_cases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per case result of the kept, decodable pages; the other pages go to the quarantine table."""
+    store.write_version(spark, root or store.store_root(spark), {"quarantine": rejected_responses(spark, data_dir)})
     return rs.flatten_cases(read(spark, data_dir, "responses"))
 
 
@@ -112,9 +136,11 @@ def first_pages(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     return rs.first_pages(read(spark, data_dir, "responses"), n)
 
 
-def load_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cases table: windowed cases numbered in load order and linked to courts."""
-    return raw_tables(spark, data_dir).cases
+def load_cases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the stored tables; the cases are numbered in load order and linked to courts."""
+    root = root or store.store_root(spark)
+    tb.write_tables(spark, raw_tables(spark, data_dir), rejected_responses(spark, data_dir), root)
+    return store.read_latest(spark, root, "cases")
 
 
 def resolved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,22 +312,22 @@ def vocabulary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def courts_without_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courts whose derived state name found no state."""
-    return diagnostics.courts_without_state(load_courts(spark, data_dir))
+    return diagnostics.courts_without_state(_courts(spark, data_dir))
 
 
 def unresolved_case_courts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Court abbreviations of windowed cases that link to no court, with counts."""
-    return diagnostics.unresolved_case_courts(corpus_window(spark, data_dir), load_courts(spark, data_dir))
+    return diagnostics.unresolved_case_courts(corpus_window(spark, data_dir), _courts(spark, data_dir))
 
 
 def shared_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations (ASCII case ignored) carried by several courts."""
-    return diagnostics.shared_citations(load_courts(spark, data_dir))
+    return diagnostics.shared_citations(_courts(spark, data_dir))
 
 
 def duplicate_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upstream cases seen at more than one result position, and whether copies agree."""
-    return diagnostics.duplicate_case_records(flatten_cases(spark, data_dir))
+    return diagnostics.duplicate_case_records(rs.flatten_cases(read(spark, data_dir, "responses")))
 
 
 def refetched_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,12 +337,12 @@ def refetched_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonstandard_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded cases whose decision date is not a real calendar day."""
-    return diagnostics.nonstandard_dates(flatten_cases(spark, data_dir))
+    return diagnostics.nonstandard_dates(rs.flatten_cases(read(spark, data_dir, "responses")))
 
 
 def integer_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Court fields whose text is not a plain integer, kept raw."""
-    return diagnostics.integer_field_errors(load_courts(spark, data_dir))
+    return diagnostics.integer_field_errors(_courts(spark, data_dir))
 
 
 def fetch_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +362,7 @@ def empty_case_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cases_per_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded results, distinct cases, pages and date range per jurisdiction."""
-    return diagnostics.cases_per_jurisdiction(flatten_cases(spark, data_dir))
+    return diagnostics.cases_per_jurisdiction(rs.flatten_cases(read(spark, data_dir, "responses")))
 
 
 # Prompt log ----------------------------------------------------------------
@@ -394,31 +420,33 @@ def approx_match_rate_by_state(spark: SparkSession, data_dir: str, word: str = D
 
 
 def rebuild_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write states, courts and cases as a new published version; one row per table."""
+    """Write states, courts, cases and the quarantine as new versions; one row per stored table."""
     root = root or store.store_root(spark)
-    counts_written = tb.write_tables(spark, raw_tables(spark, data_dir), root)
-    rows = [(name, int(n)) for name, n in counts_written.items()]
+    written = tb.write_tables(spark, raw_tables(spark, data_dir), rejected_responses(spark, data_dir), root)
+    rows = [(name, written[name]) for name in ("states", "courts", "cases")]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
 def append_cases(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = rs.DEFAULT_CUTOFF, root: str | None = None
 ) -> DataFrame:
-    """Store the cases landed before ``cutoff``, then append those landed from it on."""
-    root = (root or store.store_root(spark)) + "/append-" + store.new_version()
+    """Append the cases of pages landed from ``cutoff`` on to the store at ``root``.
+
+    A ``root`` without cases starts with those landed before ``cutoff``; later
+    calls leave stored pages unread. Cases and the urls they come from become
+    visible together, so a failed call can be repeated.
+    """
+    root = root or f"{store.store_root(spark)}/cases-{store.new_version()}"
     landed = read(spark, data_dir, "responses")
-    states = _load_states(read(spark, data_dir, "state_sheet"))
-    courts = tb.load_courts(read(spark, data_dir, "court_pages"), states)
-    before = landed.where(F.col("fetched_at") < rs.cutoff_literal(cutoff))
+    courts = store.cut_lineage(_courts(spark, data_dir))
+    if store.read_appended(spark, root, "cases") is None:
+        before = landed.where(F.col("fetched_at") < rs.cutoff_literal(cutoff))
+        store.write_version(spark, root, {"cases": tb.load_cases(before, courts), "urls": before.select("url").distinct()})
     after = landed.where(F.col("fetched_at") >= rs.cutoff_literal(cutoff))
-    tb.load_cases(before, courts).write.mode("errorifexists").parquet(f"{root}/cases")
-    before.select("url").distinct().write.mode("errorifexists").parquet(f"{root}/urls")
-    new_rows, new_urls = tb.append_cases(
-        spark.read.parquet(f"{root}/cases"), spark.read.parquet(f"{root}/urls"), after, courts
-    )
-    new_rows.write.mode("append").parquet(f"{root}/cases")
-    new_urls.write.mode("append").parquet(f"{root}/urls")
-    return spark.read.parquet(f"{root}/cases")
+    stored, urls = (store.read_appended(spark, root, name) for name in ("cases", "urls"))
+    new_rows, new_urls = tb.append_cases(stored, urls, after, courts)
+    store.write_version(spark, root, {"cases": new_rows, "urls": new_urls})
+    return store.read_appended(spark, root, "cases")
 
 
 # Streaming -----------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,24 +62,50 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish(spark: SparkSession, root: str, version: str, counts: dict[str, int]) -> None:
-    """Record a finished set of tables; readers only ever see committed versions."""
-    rows = [(version, name, int(n)) for name, n in counts.items()]
-    spark.createDataFrame(rows, "version string, table_name string, n_rows bigint").withColumn(
-        "committed_at", F.current_timestamp()
-    ).coalesce(1).write.mode("append").parquet(f"{root}/commits")
+def table_path(root: str, version: str, name: str) -> str:
+    """Folder of table ``name`` in version ``version`` of the store at ``root``."""
+    return f"{root}/tables/{version}/{name}"
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The most recently committed version under ``root``, if any."""
+def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Write ``tables`` in order under a new version; return their row counts.
+
+    Readers see a version only through its commit records, which are written
+    together after the last table: a failed run leaves nothing visible.
+    """
+    version = new_version()
+    counts: dict[str, int] = {}
+    for name, df in tables.items():
+        path = table_path(root, version, name)
+        df.write.mode("errorifexists").parquet(path)
+        counts[name] = spark.read.parquet(path).count()
+    spark.createDataFrame(
+        [(version, name, n) for name, n in counts.items()], "version string, table_name string, n_rows bigint"
+    ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    return counts
+
+
+def _versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Committed versions that hold table ``name``, oldest first; one per load, so few."""
     try:
         commits = spark.read.parquet(f"{root}/commits")
-    except Exception:
-        return None
-    row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-    return None if row is None else row[0]
-
-
-def table_path(root: str, version: str, name: str) -> str:
-    """Folder of table ``name`` in version ``version`` of the store at ``root``."""
-    return f"{root}/tables/{version}/{name}"
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    rows = commits.where(F.col("table_name") == name).orderBy("committed_at", "version").select("version").collect()
+    return [row[0] for row in rows]
+
+
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as last written; each version replaces the one before."""
+    versions = _versions(spark, root, name)
+    if not versions:
+        raise FileNotFoundError(f"no published table {name} under {root}")
+    return spark.read.parquet(table_path(root, versions[-1], name))
+
+
+def read_appended(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Table ``name`` as the rows of all its versions, each an addition; None before the first."""
+    versions = _versions(spark, root, name)
+    return spark.read.parquet(*(table_path(root, v, name) for v in versions)) if versions else None

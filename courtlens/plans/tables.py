@@ -244,32 +244,19 @@ def resolved_cases(cases: DataFrame) -> DataFrame:
     return cases.where(F.col("court_id").isNotNull())
 
 
-def write_tables(spark: SparkSession, tables: Tables, root: str) -> dict[str, int]:
-    """Write states, then courts, then cases into a new version and publish it.
+def write_tables(spark: SparkSession, tables: Tables, rejected: DataFrame, root: str) -> dict[str, int]:
+    """Write states, courts, cases and the quarantine of rejected pages, and publish them together.
 
-    Each table lands in a fresh versioned folder; readers switch only when the
-    commit record is written after all three, so a failed run leaves the last
-    published version in place and never a mix.
+    Readers keep the last published tables until all four are written, so a
+    failed run never shows a mix.
     """
-    version = store.new_version()
-    counts: dict[str, int] = {}
-    for name, df in (("states", tables.states), ("courts", tables.courts), ("cases", tables.cases)):
-        path = store.table_path(root, version, name)
-        df.write.mode("errorifexists").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
-    store.publish(spark, root, version, counts)
-    return counts
+    written = {"states": tables.states, "courts": tables.courts, "cases": tables.cases, "quarantine": rejected}
+    return store.write_version(spark, root, written)
 
 
 def read_tables(spark: SparkSession, root: str) -> Tables:
     """The last published stored tables under ``root``."""
-    version = store.current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no published tables under {root}")
-    states, courts, cases = (
-        spark.read.parquet(store.table_path(root, version, name)) for name in ("states", "courts", "cases")
-    )
-    return Tables(states, courts, cases)
+    return Tables(*(store.read_latest(spark, root, name) for name in ("states", "courts", "cases")))
 
 
 def append_cases(
@@ -287,7 +274,8 @@ def append_cases(
     case_id + 1 in (fetch_seq, result_pos) order; stored rows are not touched
     and stored pages are not read.
     """
-    fresh = landed.select(*rs.LANDING_COLUMNS).join(stored_urls.select("url").distinct(), "url", "left_anti")
+    known = stored_urls.select(F.col("url").alias("_known")).distinct()
+    fresh = landed.select(*rs.LANDING_COLUMNS).join(known, F.col("url").eqNullSafe(F.col("_known")), "left_anti")
     top = stored_cases.agg(F.max("case_id").alias("m")).first()
     first_id = (top["m"] or 0) + 1
     rows = load_cases(fresh, courts, jurisdiction, date_min, first_id=first_id)

@@ -33,64 +33,54 @@ class _TableRows(HTMLParser):
     """Collects the ``td`` texts of every ``tr`` of the first matching table.
 
     A cell's text is all text inside it, nested tags included; entities are
-    decoded by the parser. A new ``td`` or ``tr`` closes an open one, as HTML
-    does for omitted end tags.
+    decoded by the parser. A new cell or row closes an open one of the same
+    table, as HTML does for omitted end tags. Rows of a table inside a cell
+    count as rows too, and its cells also as cells of the row around it.
     """
 
     def __init__(self, table_class: str):
         super().__init__(convert_charrefs=True)
         self.table_class = table_class
-        self.depth = 0  # table nesting depth inside the target table
         self.done = False
-        self.rows: list[list[str]] = []
-        self.row: list[str] | None = None
-        self.cell: list[str] | None = None
-
-    def _close_cell(self):
-        if self.cell is not None and self.row is not None:
-            self.row.append("".join(self.cell))
-        self.cell = None
-
-    def _close_row(self):
-        self._close_cell()
-        if self.row is not None:
-            self.rows.append(self.row)
-        self.row = None
+        self.rows: list[list[list[str]]] = []
+        # Open tables, rows and cells from the outside in, with what they hold.
+        self.open: list[tuple[str, list]] = []
+
+    def _close(self, *tags: str):
+        """Close the innermost open element named in ``tags``, within the current table."""
+        for at in reversed(range(len(self.open))):
+            tag = self.open[at][0]
+            if tag in tags:
+                del self.open[at:]
+            if tag in tags or tag == "table":
+                return
 
     def handle_starttag(self, tag, attrs):
         if self.done:
             return
-        if tag == "table":
-            if self.depth > 0:
-                self.depth += 1
-            elif dict(attrs).get("class") == self.table_class:
-                self.depth = 1
-            return
-        if self.depth == 0:
-            return
-        if tag == "tr":
-            self._close_row()
-            self.row = []
-        elif tag == "td" and self.row is not None:
-            self._close_cell()
-            self.cell = []
+        if tag == "table" and (self.open or dict(attrs).get("class") == self.table_class):
+            self.open.append((tag, []))
+        elif tag == "tr" and self.open:
+            self._close("tr")
+            self.rows.append([])
+            self.open.append((tag, self.rows[-1]))
+        elif tag in ("td", "th") and self.open:
+            self._close("td", "th")
+            text: list[str] = []
+            for outer, cells in self.open:
+                if outer == "tr" and tag == "td":
+                    cells.append(text)
+            self.open.append((tag, text))
 
     def handle_endtag(self, tag):
-        if self.done or self.depth == 0:
-            return
-        if tag == "table":
-            self.depth -= 1
-            if self.depth == 0:
-                self._close_row()
-                self.done = True
-        elif tag == "tr":
-            self._close_row()
-        elif tag == "td":
-            self._close_cell()
+        if self.open and tag in ("table", "tr", "td", "th"):
+            self._close(tag)
+            self.done = not self.open
 
     def handle_data(self, data):
-        if self.cell is not None:
-            self.cell.append(data)
+        for tag, text in self.open:
+            if tag == "td":
+                text.append(data)
 
 
 def table_rows(html: str | None, table_class: str = TABLE_CLASS) -> list[list[str]]:
@@ -100,9 +90,7 @@ def table_rows(html: str | None, table_class: str = TABLE_CLASS) -> list[list[st
     parser = _TableRows(table_class)
     parser.feed(html)
     parser.close()
-    if not parser.done:
-        parser._close_row()
-    return parser.rows
+    return [["".join(text) for text in row] for row in parser.rows]
 
 
 def _rows_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -27,9 +27,10 @@ CASE_SCHEMA = (
     "court: struct<name_abbreviation: string>, "
     "casebody: struct<data: struct<opinions: array<struct<text: string>>>>>"
 )
-PAGE_SCHEMA = f"struct<next: string, results: array<{CASE_SCHEMA}>>"
+# ``next`` stays a variant, so that a string is told from a number.
+PAGE_SCHEMA = f"struct<next: variant, results: array<{CASE_SCHEMA}>>"
 # The same page with its results left as JSON text.
-LOOSE_PAGE_SCHEMA = "struct<next: string, results: array<string>>"
+LOOSE_PAGE_SCHEMA = "struct<next: variant, results: array<string>>"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 FLAT_COLUMNS = [
@@ -135,7 +136,8 @@ def append_new_urls(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     Only the url column of the stored table is read, so stored bodies never move.
     """
-    fresh = batch.select(*LANDING_COLUMNS).join(stored.select("url").distinct(), "url", "left_anti")
+    known = stored.select(F.col("url").alias("_known")).distinct()
+    fresh = batch.select(*LANDING_COLUMNS).join(known, F.col("url").eqNullSafe(F.col("_known")), "left_anti")
     return first_per_url(fresh)
 
 

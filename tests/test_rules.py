@@ -221,6 +221,46 @@ def test_body_reasons(spark, body, reason):
     assert rs.decode(df).first()["reason"] == reason
 
 
+def crawl(spark, pages):
+    """Made-up landed pages from (url, next as JSON text, fetch_seq, page_no)."""
+    import datetime as dt
+
+    when = dt.datetime(2018, 10, 1)
+    return spark.createDataFrame(
+        [(u, '{"next": %s, "results": []}' % n, s, p, "us", when) for u, n, s, p in pages],
+        "url string, body string, fetch_seq bigint, page_no int, jurisdiction string, fetched_at timestamp",
+    )
+
+
+def test_chains_that_run_into_a_cycle_end_before_it_repeats(spark):
+    from courtlens.operators.diagnostics import page_chain_order
+
+    # a -> b -> c -> d -> b; x -> x has a head in y; p <-> q has none
+    df = crawl(spark, [("a", '"b"', 1, 0), ("b", '"c"', 2, 1), ("c", '"d"', 3, 2), ("d", '"b"', 4, 3), ("y", '"x"', 5, 0),
+                       ("x", '"x"', 6, 1), ("p", '"q"', 7, 0), ("q", '"p"', 8, 1)])
+    got = sorted(tuple(r)[:4] for r in page_chain_order(df).collect())
+    assert got == [("a", "a", 0, 4), ("b", "a", 1, 4), ("c", "a", 2, 4), ("d", "a", 3, 4), ("x", "y", 1, 2), ("y", "y", 0, 2)]
+
+
+def test_only_text_names_a_next_page(spark):
+    from courtlens.operators.diagnostics import fetch_frontier
+
+    df = crawl(spark, [("a", "5", 1, 0), ("b", '"5"', 2, 0), ("c", "true", 3, 0), ("d", '{"u": 1}', 4, 0), ("e", "null", 5, 0)])
+    assert [tuple(r) for r in fetch_frontier(df).collect()] == [("5", "b", 2, "us")]
+
+
+def test_listing_cells_keep_tables_inside_them():
+    from courtlens.sources.court_listing import table_rows
+
+    # made-up listing: a table inside a cell, an omitted end tag, a header cell after an open cell
+    html = (
+        '<table class="wikitable sortable"><tr><th>Court</th></tr>'
+        "<tr><td>A<table><tr><td>x</td></tr></table>z</td><td>B</td></tr>"
+        "<tr><td>C<th>no</th><td>D</table><table><tr><td>after</td></tr></table>"
+    )
+    assert table_rows(html) == [[], ["Axz", "x", "B"], ["x"], ["C", "D"]]
+
+
 def test_page_chains_by_pointer_jumping(spark):
     import datetime as dt
 
