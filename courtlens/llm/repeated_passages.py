@@ -146,11 +146,12 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
     # Both hashes together identify the words by 96 bits. Occurrences of frequent
     # seeds are ranked in parts; the first of each part is ranked again.
     same = ["passage", "check"]
+    # Rows with the same id and start are one place, so they share a rank.
     part = Window.partitionBy(*same, F.pmod(F.xxhash64("id"), F.col("parts"))).orderBy("id", "start")
-    ranked = windows.withColumn("rank", F.row_number().over(part))
+    ranked = windows.withColumn("rank", F.dense_rank().over(part))
     # Both branches read the same columns and all ranks, so the windows move once.
     firsts = ranked.where("rank in (0, 1) and parts > 1").withColumn(
-        "rank", F.row_number().over(Window.partitionBy(*same).orderBy("id", "start"))
+        "rank", F.dense_rank().over(Window.partitionBy(*same).orderBy("id", "start"))
     )
     later = ranked.unionByName(firsts).where("rank > 1 and parts > 0")
     starts = later.groupBy("id").agg(F.collect_list("start").alias("_starts"))

@@ -138,6 +138,16 @@ def test_frequent_passages_are_ranked_in_parts(docs, monkeypatch):
     assert sorted(map(tuple, repeated_passages.summarise_removal(docs).collect())) == whole
 
 
+@pytest.mark.parametrize("ranked_rows", [100_000, 1])
+def test_a_repeated_row_keeps_its_first_passage(spark, monkeypatch, ranked_rows):
+    monkeypatch.setattr(repeated_passages, "RANKED_ROWS", ranked_rows)
+    shared = words(30)
+    first, other = " ".join(words(12) + shared), " ".join(shared + words(9))
+    rows = spark.createDataFrame([(1, first), (1, first), (2, other)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_removed) for r in repeated_passages.summarise_removal(rows).collect())
+    assert found == [(1, 0), (1, 0), (2, 30)]
+
+
 def test_packing_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
 
