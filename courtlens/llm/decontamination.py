@@ -5,16 +5,17 @@ emits the word it stands on at every step and moves on or stays as a random bit
 of that word decides. Two sequences a few edits apart soon walk in step again,
 so edit distance becomes Hamming distance between the emitted words. Sampling a
 few steps of the walk as a key (bit-sampling LSH) then finds passages that are
-nearly equal. Keys are taken for windows of the remaining length of a benchmark
-item, from each of its words on, and from every fourth word of a document, so
-one of the item's windows always starts in step with the document. Several
-independent walks raise recall. Each hit is verified by its exact edit distance.
+nearly equal. Keys are taken from each word of a benchmark item and of a
+document. Independent walks are added until edited copies of the shortest items
+are found with the target recall. Each hit is verified by its exact edit
+distance. Items too short for a walk are looked up as a whole.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,16 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
-from courtlens.llm.text import hash_words, mix
+from courtlens.llm.text import hash_runs, hash_words, mix
 
 ship_with_tasks(__name__)
 
-# Words between window starts in documents.
-STRIDE = 4
-WALKS = 2
-# Steps of a walk over short and long windows, and the least words these have.
-HORIZONS = ((16, 8), (32, 20))
-SAMPLED_STEPS = 5
+# Share of copies with the most edits allowed that walks must find, for the
+# shortest items; longer items are found more often.
+TARGET_RECALL = 0.99
+MOST_WALKS = 32
+# Items and edited copies of each that recall is measured on.
+TRIED_ITEMS = 50
+TRIED_COPIES = 40
+# Steps of a walk, the steps that its key samples, and the least words it starts before.
+STEPS = 12
+SAMPLED_STEPS = 4
+LEAST_WINDOW = 5
+LEAST_MOVES = 3
+# Shorter items match only word for word.
 LEAST_WORDS = 8
 # Words of documents whose windows are walked together.
 BATCH_WORDS = 200_000
@@ -41,12 +49,10 @@ MAX_EDITS = 0.2
 BLOCK_ITEMS = 20_000
 
 _RANDOM = np.random.default_rng(7)
-_BITS = mix(_RANDOM.integers(1, 1 << 63, (WALKS, HORIZONS[-1][0]), dtype=np.uint64)) | np.uint64(1)
+_BITS = mix(_RANDOM.integers(1, 1 << 63, (MOST_WALKS, STEPS), dtype=np.uint64)) | np.uint64(1)
 # One step from each equal part of the walk, so that samples seldom read the same word.
-_SAMPLES = [
-    [_RANDOM.integers(0, h // SAMPLED_STEPS, SAMPLED_STEPS) + np.arange(SAMPLED_STEPS) * (h // SAMPLED_STEPS) for h, _ in HORIZONS]
-    for _ in range(WALKS)
-]
+_PART = STEPS // SAMPLED_STEPS
+_SAMPLES = _RANDOM.integers(0, _PART, (MOST_WALKS, SAMPLED_STEPS)) + np.arange(SAMPLED_STEPS) * _PART
 _FILTER_BITS = 20
 # Letters fold to lower case and ASCII punctuation parts words like white space.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else 32 if c < 48 or 57 < c < 65 or 90 < c < 97 or 122 < c < 128 else c for c in range(256))
@@ -57,25 +63,57 @@ def passage_words(text: str | None) -> np.ndarray:
     return hash_words((text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split())
 
 
-def window_keys(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Keys of the windows at ``starts``, one array for each walk and horizon.
+def window_keys(words: np.ndarray, walk: int) -> np.ndarray:
+    """The key of a walk from each of ``words``. Walks that leave the text read zeros.
 
-    Yields (least words a window must have, keys). Walks that leave the text
-    read zeros.
+    A walk that hardly moves would match every place of a frequent word; its key is 0.
     """
-    steps = HORIZONS[-1][0]
-    padded = np.concatenate([words, np.zeros(steps + 1, np.uint64)])
-    for walk in range(WALKS):
-        at, keys = starts.copy(), [np.full(len(starts), walk * 8 + i, np.uint64) for i in range(len(HORIZONS))]
-        samples = [set(s.tolist()) for s in _SAMPLES[walk]]
-        for step in range(steps):
-            word = padded[at]
-            for i, wanted in enumerate(samples):
-                if step in wanted:
-                    keys[i] = mix(keys[i] ^ word)
-            at += ((word * _BITS[walk, step]) >> np.uint64(63)).astype(np.int64)
-        for (_, least), found in zip(HORIZONS, keys, strict=True):
-            yield least, found
+    padded = np.concatenate([words, np.zeros(STEPS, np.uint64)])
+    moves = [((padded * bit) >> np.uint64(63)).astype(np.int64) for bit in _BITS[walk]]
+    at, keys = np.arange(len(words)), np.full(len(words), walk, np.uint64)
+    samples = _SAMPLES[walk].tolist()
+    for step in range(samples[-1] + 1):
+        if step in samples:
+            keys = mix(keys ^ padded[at])
+        at = at + moves[step][at]
+    keys[at - np.arange(len(words)) < LEAST_MOVES] = 0
+    return keys
+
+
+def whole_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """The key of every run of ``size`` words."""
+    return mix(hash_runs(words, size) + np.uint64(size))
+
+
+def edit_words(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.ndarray:
+    """``words`` with ``edits`` of them replaced."""
+    out = words.copy()
+    at = rng.permutation(len(words))[:edits]
+    out[at] = rng.integers(1, 1 << 63, len(at), np.uint64)
+    return out
+
+
+def count_walks(items: list[np.ndarray], max_edits: float) -> int:
+    """Walks that find edited copies of the shortest of ``items`` with the target recall."""
+    tried = sorted((w for w in items if len(w) >= LEAST_WORDS), key=lambda w: (len(w), w.tolist()))[:TRIED_ITEMS]
+    rng = np.random.default_rng(3)
+    # Other words follow a copy in a document, as they do here.
+    copies = [
+        (item, np.concatenate([edit_words(item, int(max_edits * len(item)), rng), rng.integers(1, 1 << 63, STEPS, np.uint64)]))
+        for item in tried
+        for _ in range(TRIED_COPIES)
+    ]
+    missed = copies
+    for walk in range(MOST_WALKS):
+        # Real edits can be harder than these, so a quarter of the misses is aimed at.
+        if len(missed) <= (1 - TARGET_RECALL) / 4 * len(copies):
+            return max(1, walk)
+        missed = [
+            (item, copy)
+            for item, copy in missed
+            if not set(window_keys(item, walk)[: 1 - LEAST_WINDOW].tolist()) & set(window_keys(copy, walk).tolist()) - {0}
+        ]
+    return MOST_WALKS
 
 
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -98,15 +136,21 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class _Items:
     """Keys of benchmark items with a small bit table in front of them."""
 
-    def __init__(self, items: list[tuple[object, str]]) -> None:
+    def __init__(self, items: list[tuple[object, str]], n_walks: int) -> None:
         self.ids, self.words = [i for i, _ in items], [passage_words(t) for _, t in items]
+        self.distinct = [set(w.tolist()) for w in self.words]
+        self.n_walks = n_walks if any(len(w) >= LEAST_WORDS for w in self.words) else 0
         self.windows: dict[int, set[tuple[int, int]]] = defaultdict(set)
+        # A walk can leave an item of up to STEPS words, so these are also looked up as a whole.
+        self.whole_lengths = sorted({len(w) for w in self.words if 0 < len(w) <= STEPS})
         for number, words in enumerate(self.words):
+            if 0 < len(words) <= STEPS:
+                self.windows[int(whole_keys(words, len(words))[0])].add((number, 0))
             if len(words) >= LEAST_WORDS:
-                starts = np.arange(len(words) - LEAST_WORDS + 1)
-                for least, keys in window_keys(words, starts):
-                    for start in starts[len(words) - starts >= least]:
-                        self.windows[int(keys[start])].add((number, int(start)))
+                for walk in range(n_walks):
+                    for start, key in enumerate(window_keys(words, walk)[: 1 - LEAST_WINDOW].tolist()):
+                        if key:
+                            self.windows[key].add((number, start))
         self.present = np.zeros(1 << _FILTER_BITS, bool)
         if self.windows:
             self.present[np.fromiter(self.windows, np.uint64) >> np.uint64(64 - _FILTER_BITS)] = True
@@ -116,7 +160,7 @@ class _Items:
         group, size = [], 0
         for position, text in enumerate(texts):
             words = passage_words(text)
-            if len(words) >= LEAST_WORDS:
+            if len(words):
                 group.append((position, words))
                 size += len(words)
             if size > BATCH_WORDS:
@@ -128,27 +172,33 @@ class _Items:
         if not group or not self.windows:
             return
         # Zeros between the documents keep a walk from reading the next one.
-        gap = np.zeros(HORIZONS[-1][0], np.uint64)
+        gap = np.zeros(STEPS, np.uint64)
         joined = np.concatenate([part for _, words in group for part in (words, gap)])
         lengths = np.array([len(words) for _, words in group])
         bases = np.concatenate([[0], np.cumsum(lengths + len(gap))[:-1]])
-        starts = np.concatenate([np.arange(b, b + n, STRIDE) for b, n in zip(bases, lengths, strict=True)])
         guesses = set()
-        for _, keys in window_keys(joined, starts):
-            for i in np.flatnonzero(self.present[keys >> np.uint64(64 - _FILTER_BITS)]):
+        walked = (window_keys(joined, walk) for walk in range(self.n_walks))
+        for keys in chain(walked, (whole_keys(joined, n) for n in self.whole_lengths)):
+            for i in np.flatnonzero(self.present[keys >> np.uint64(64 - _FILTER_BITS)]).tolist():
                 for number, start in self.windows.get(int(keys[i]), ()):
-                    of = int(np.searchsorted(bases, starts[i], side="right")) - 1
-                    guesses.add((of, number, int(starts[i] - bases[of]) - start))
+                    of = int(np.searchsorted(bases, i, side="right")) - 1
+                    guesses.add((of, number, i - int(bases[of]) - start))
         done: dict[tuple[int, int], int] = {}
         for of, number, at in sorted(guesses):
             (position, words), item = group[of], self.words[number]
-            allowed = int(max_edits * len(item))
+            allowed = int(max_edits * len(item)) if len(item) >= LEAST_WORDS else 0
             if at < done.get((of, number), at):
                 continue
+            if at >= 0 and np.array_equal(words[at : at + len(item)], item):
+                yield position, self.ids[number], at, at + len(item), 0
+                done[of, number] = at + len(item) - allowed
+                continue
+            if len(item) < LEAST_WORDS:
+                continue
             low = max(0, at - allowed - 1)
             region = words[low : at + len(item) + allowed + 1]
             # Every word of the item that the region lacks costs an edit.
-            if np.isin(item, region, invert=True).sum() > allowed:
+            if len(self.distinct[number].difference(region.tolist())) > allowed:
                 continue
             edits, first, end = best_match(item, region)
             if edits <= allowed:
@@ -168,8 +218,9 @@ def find_leaks(
     """Every place where a document holds a benchmark item: (id, item_id, first_word, end_word, edits).
 
     A match has at most ``max_edits`` times the item's words in word edits.
-    Items that are null or shorter than eight words are too common to tell a
-    leak from chance and match nothing; null and empty texts hold nothing.
+    Items of fewer than eight words match only word for word. Null and empty
+    items match nothing, null and empty texts hold nothing. Exact copies are
+    always found, copies with the most edits with ``TARGET_RECALL``.
     Repeated items give repeated rows. The benchmark is compared in blocks of
     ``BLOCK_ITEMS`` items, each a pass over the documents, so that what a task
     holds stays bounded for benchmarks of any size.
@@ -182,10 +233,12 @@ def find_leaks(
     found = None
     for block in range(n_blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        shared = docs.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"]) for r in part.collect()])
+        rows = [(r["item_id"], r["text"]) for r in part.collect()]
+        n_walks = count_walks([passage_words(text) for _, text in rows], max_edits)
+        shared = docs.sparkSession.sparkContext.broadcast((rows, n_walks))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            known = _Items(shared.value)
+            known = _Items(*shared.value)
             for batch in batches:
                 ids = batch["id"].tolist()
                 rows = [(ids[at], *match) for at, *match in known.matches(batch["text"].tolist(), max_edits)]

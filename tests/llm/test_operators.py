@@ -209,7 +209,16 @@ def test_leaks_are_found_after_edits(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(docs, benchmark).collect()}
-    assert found == {(0, 0, 0), (1, 2, 2), (2, 1, 0)}
+    assert found == {(0, 0, 0), (1, 2, 2), (2, 1, 0), (5, 10, 0)}
+
+
+@pytest.mark.parametrize("size", [1, 3, 7, 8, 9, 10, 12, 15])
+def test_exact_copies_of_short_items_are_all_found(size):
+    items = [[f"{size}x{i}x{k}" for k in range(size)] for i in range(60)]
+    texts = [" ".join(words(20 + i % 7) + item + words(30)) for i, item in enumerate(items)]
+    rows = [(i, " ".join(item)) for i, item in enumerate(items)]
+    found = {(at, item, edits) for at, item, _, _, edits in decontamination._Items(rows, 1).matches(texts, 0.2)}
+    assert found == {(i, i, 0) for i in range(60)}
 
 
 def test_preferences_share_their_prompt(spark):
