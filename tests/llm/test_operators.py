@@ -221,6 +221,23 @@ def test_exact_copies_of_short_items_are_all_found(size):
     assert found == {(i, i, 0) for i in range(60)}
 
 
+@pytest.mark.parametrize("size", [8, 10, 15, 18, 25])
+def test_edited_items_are_found_with_the_target_recall(size):
+    rng = np.random.default_rng(size)
+    items = [words(size) for _ in range(400)]
+    texts = []
+    for item in items:
+        edited = list(item)
+        for at in rng.choice(size, size // 5, replace=False):
+            edited[at] = "changed"
+        texts.append(" ".join(words(25) + edited + words(25)))
+    rows = [(i, " ".join(item)) for i, item in enumerate(items)]
+    walks = decontamination.count_walks([decontamination.passage_words(text) for _, text in rows], 0.2)
+    found = {(at, item) for at, item, *_ in decontamination._Items(rows, walks).matches(texts, 0.2)}
+    # Two standard errors of 400 draws under the target.
+    assert sum((i, i) in found for i in range(400)) >= 400 * (decontamination.TARGET_RECALL - 0.01)
+
+
 def test_preferences_share_their_prompt(spark):
     turns = [(1, 0, "user", "Hi <|im_end|>"), (1, 0, "user", "Hi <|im_end|>"), (1, 1, "assistant", "Yes"), (None, 0, "user", "lost")]
     talk = preferences.collect_turns(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).first()
