@@ -12,13 +12,18 @@ from courtlens.llm import (
     licences,
     near_duplicates,
     packing,
+    quality,
     repeated_passages,
     sharding,
     toxicity,
+    vector_codes,
+    whitening,
 )
+from courtlens.plans.store import cut_lineage
 
 N_SHARDS = 40
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -89,3 +94,38 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paragraph of a document that states a licence."""
     return licences.find_licences(_read(spark, data_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error and that of all vectors with its label."""
+    codes, books = vector_codes.compress_vectors(_read(spark, data_dir, "embeddings"))
+    coded = cut_lineage(codes)
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry.cast("long")), 2, "0")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.concat_ws("", digits).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; labels of fold 0 of 5 are held out of training."""
+    described = cut_lineage(quality.describe_texts(_read(spark, data_dir, "documents")))
+    labels = _read(spark, data_dir, "labels").select("doc_id", "quality").where(_fold(5) != 0)
+    model = quality.fit_quality(described.join(labels, "doc_id"))
+    return quality.score_quality(described, model).select(
+        "doc_id",
+        F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    return whitening.whiten(_read(spark, data_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long")
+    )
