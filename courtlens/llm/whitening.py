@@ -32,6 +32,7 @@ INNER_STEPS = 3
 WIDEST = 12
 # Residuals of this size, relative to the largest eigenvalue, are rounding errors.
 PRECISION = 2e-14
+BLOCK_ROWS = 1024
 Multiply = Callable[[np.ndarray], np.ndarray]
 
 
@@ -149,24 +150,37 @@ def whiten(
     one, give no rows, and neither does an empty table.
     """
     whole, length = whole_vectors(vectors, id_col, vector_col)
-    rows = cut_lineage(whole.select("id", F.transform("x", lambda c: c + OFFSET).alias("x")))
-    sums = sum_over_tasks(
-        rows, lambda batch: np.append(np.stack(batch["x"]).sum(axis=0), len(batch)), (length + 1,), whole=True
-    )
+    rows = whole.select("id", F.transform("x", lambda c: c + OFFSET).alias("x"))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            starts = range(0, len(batch), BLOCK_ROWS)
+            yield pd.DataFrame({"x": [np.stack(batch["x"][at : at + BLOCK_ROWS]).tobytes() for at in starts]})
+
+    # Every pass reads the rows again, so they are written once as plain blocks of numbers.
+    blocks = cut_lineage(rows.select("x").mapInPandas(pack, "x binary"))
+
+    def sum_blocks(partial: Callable[[np.ndarray], np.ndarray], *shape: int, whole: bool = False) -> np.ndarray:
+        def add(batch: pd.DataFrame) -> np.ndarray:
+            return sum(partial(np.frombuffer(x, np.int64).reshape(-1, length)) for x in batch["x"])
+
+        return sum_over_tasks(blocks, add, shape, whole)
+
+    sums = sum_blocks(lambda x: np.append(x.sum(axis=0), len(x)), length + 1, whole=True)
     total, n = sums[:-1], int(sums[-1])
 
-    def centred(batch: pd.DataFrame) -> np.ndarray:
+    def centred(x: np.ndarray) -> np.ndarray:
         # Whole numbers until the division, so that centring costs no precision.
-        return (np.stack(batch["x"]) * n - total) / n
+        return (x * n - total) / n
 
     def multiply(block: np.ndarray) -> np.ndarray:
-        def add(batch: pd.DataFrame) -> np.ndarray:
-            c = centred(batch)
+        def add(x: np.ndarray) -> np.ndarray:
+            c = centred(x)
             return c.T @ (c @ block)
 
-        return sum_over_tasks(rows, add, block.shape) / n
+        return sum_blocks(add, *block.shape) / n
 
-    variance = sum_over_tasks(rows, lambda batch: np.array((centred(batch) ** 2).sum()), ())[()] / max(n, 1)
+    variance = sum_blocks(lambda x: np.array([(centred(x) ** 2).sum()]), 1)[0] / max(n, 1)
     values, directions = np.empty(0), np.empty((length, 0))
     if variance > 0:
         values, directions = leading_eigenpairs(multiply, length, n_components)
@@ -174,23 +188,22 @@ def whiten(
         values, directions = values[varied], directions[:, varied]
     scaled = directions / np.sqrt(values)
 
-    def spread(batch: pd.DataFrame) -> np.ndarray:
-        white = centred(batch) @ scaled
+    def spread(x: np.ndarray) -> np.ndarray:
+        white = centred(x) @ scaled
         return np.vstack([white.T @ white, white.sum(axis=0)])
 
     k = len(values)
-    moments = sum_over_tasks(rows, spread, (k + 1, k)) / max(n, 1)
+    moments = sum_blocks(spread, k + 1, k) / max(n, 1)
     covariance = moments[:-1] - np.outer(moments[-1], moments[-1])
     identity_error = float(np.abs(covariance - np.eye(k)).max(initial=0))
 
-    # A row's deviation may exceed 64 bits once there are millions of vectors.
-    small = n * n * length * (2 * int(np.abs(total).max(initial=0)) // max(n, 1) + 1) ** 2 < 1 << 63
-
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
             away = np.stack(batch["x"]) * n - total
+            # With millions of vectors the squares exceed 64 bits; Python's integers do not.
+            small = length * int(np.abs(away).max()) ** 2 < 1 << 63
             squares = away if small else away.astype(object)
             yield pd.DataFrame({
                 "id": batch["id"],
