@@ -14,15 +14,17 @@ distance. Items too short for a walk are looked up as a whole.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
+from courtlens.llm.memory import freeing
 from courtlens.llm.text import hash_runs, hash_words, mix
 
 ship_with_tasks(__name__)
@@ -39,7 +41,7 @@ STEPS = 12
 SAMPLED_STEPS = 4
 LEAST_WINDOW = 5
 LEAST_MOVES = 3
-# Shorter items match only word for word.
+# Shorter items match only word for word and as a whole line.
 LEAST_WORDS = 8
 # Words of documents whose windows are walked together.
 BATCH_WORDS = 200_000
@@ -63,6 +65,12 @@ def passage_words(text: str | None) -> np.ndarray:
     return hash_words((text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split())
 
 
+def line_spans(text: str) -> set[tuple[int, int]]:
+    """First and end word of every line that has words."""
+    ends = np.cumsum([0, *(len(passage_words(line)) for line in text.split("\n"))]).tolist()
+    return {(a, b) for a, b in zip(ends, ends[1:]) if a < b}
+
+
 def window_keys(words: np.ndarray, walk: int) -> np.ndarray:
     """The key of a walk from each of ``words``. Walks that leave the text read zeros.
 
@@ -161,20 +169,20 @@ class _Items:
         for position, text in enumerate(texts):
             words = passage_words(text)
             if len(words):
-                group.append((position, words))
+                group.append((position, words, text))
                 size += len(words)
             if size > BATCH_WORDS:
                 yield from self._search(group, max_edits)
                 group, size = [], 0
         yield from self._search(group, max_edits)
 
-    def _search(self, group: list[tuple[int, np.ndarray]], max_edits: float) -> Iterator[tuple]:
+    def _search(self, group: list[tuple[int, np.ndarray, str]], max_edits: float) -> Iterator[tuple]:
         if not group or not self.windows:
             return
         # Zeros between the documents keep a walk from reading the next one.
         gap = np.zeros(STEPS, np.uint64)
-        joined = np.concatenate([part for _, words in group for part in (words, gap)])
-        lengths = np.array([len(words) for _, words in group])
+        joined = np.concatenate([part for _, words, _ in group for part in (words, gap)])
+        lengths = np.array([len(words) for _, words, _ in group])
         bases = np.concatenate([[0], np.cumsum(lengths + len(gap))[:-1]])
         guesses = set()
         walked = (window_keys(joined, walk) for walk in range(self.n_walks))
@@ -184,12 +192,18 @@ class _Items:
                     of = int(np.searchsorted(bases, i, side="right")) - 1
                     guesses.add((of, number, i - int(bases[of]) - start))
         done: dict[tuple[int, int], int] = {}
+        lines: dict[int, set[tuple[int, int]]] = {}
         for of, number, at in sorted(guesses):
-            (position, words), item = group[of], self.words[number]
+            (position, words, text), item = group[of], self.words[number]
             allowed = int(max_edits * len(item)) if len(item) >= LEAST_WORDS else 0
             if at < done.get((of, number), at):
                 continue
             if at >= 0 and np.array_equal(words[at : at + len(item)], item):
+                if len(item) < LEAST_WORDS:
+                    if of not in lines:
+                        lines[of] = line_spans(text)
+                    if (at, at + len(item)) not in lines[of]:
+                        continue
                 yield position, self.ids[number], at, at + len(item), 0
                 done[of, number] = at + len(item) - allowed
                 continue
@@ -218,7 +232,8 @@ def find_leaks(
     """Every place where a document holds a benchmark item: (id, item_id, first_word, end_word, edits).
 
     A match has at most ``max_edits`` times the item's words in word edits.
-    Items of fewer than eight words match only word for word. Null and empty
+    Items of fewer than eight words could be anyone's words: they match only
+    word for word and where they fill a whole line. Null and empty
     items match nothing, null and empty texts hold nothing. Exact copies are
     always found, copies with the most edits with ``TARGET_RECALL``.
     Repeated items give repeated rows. The benchmark is compared in blocks of
@@ -226,16 +241,11 @@ def find_leaks(
     holds stays bounded for benchmarks of any size.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).where("text is not null")
+    items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
     types = [f.dataType.simpleString() for f in (source.schema["id"], items.schema["item_id"])]
     schema = f"id {types[0]}, item_id {types[1]}, first_word int, end_word int, edits int"
-    n_blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     found = None
-    for block in range(n_blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        rows = [(r["item_id"], r["text"]) for r in part.collect()]
-        n_walks = count_walks([passage_words(text) for _, text in rows], max_edits)
-        shared = docs.sparkSession.sparkContext.broadcast((rows, n_walks))
+    for shared in _item_blocks(items, max_edits):
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             known = _Items(*shared.value)
@@ -244,6 +254,52 @@ def find_leaks(
                 rows = [(ids[at], *match) for at, *match in known.matches(batch["text"].tolist(), max_edits)]
                 yield pd.DataFrame(rows, columns=["id", "item_id", "first_word", "end_word", "edits"])
 
-        leaks = source.mapInPandas(search, schema)
+        leaks = source.mapInPandas(freeing(search), schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found.withColumnRenamed("id", id_col)
+
+
+def _item_blocks(items: DataFrame, max_edits: float) -> Iterator[Broadcast]:
+    """Broadcast items and number of walks of each block of the benchmark (one at least)."""
+    items = items.where("text is not null")
+    n_blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    for block in range(n_blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
+        rows = [(r["item_id"], r["text"]) for r in part.collect()]
+        n_walks = count_walks([passage_words(text) for _, text in rows], max_edits)
+        yield items.sparkSession.sparkContext.broadcast((rows, n_walks))
+
+
+def keep_clean(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    max_edits: float = MAX_EDITS,
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, all columns unchanged.
+
+    Items match as in :func:`find_leaks`. Each row is judged by its own text, so
+    null and repeated ids make no difference and no text moves between tasks.
+    """
+    items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
+    for shared in _item_blocks(items, max_edits):
+        docs = docs.where(_clean_texts(shared, max_edits)(F.col(text_col)))
+    return docs
+
+
+def _clean_texts(shared: Broadcast, max_edits: float) -> Callable[[Column], Column]:
+    """Tells texts that hold none of the shared items."""
+
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = _Items(*shared.value)
+        for texts in batches:
+            clean = np.ones(len(texts), bool)
+            clean[[at for at, *_ in known.matches(texts.tolist(), max_edits)]] = False
+            yield pd.Series(clean)
+
+    def is_clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return freeing(judge)(batches)
+
+    return F.pandas_udf(is_clean, "boolean")

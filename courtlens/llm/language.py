@@ -9,7 +9,6 @@ its windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
+from courtlens.llm.memory import freeing
 from courtlens.llm.sampling import labelled_sample
 
 ship_with_tasks(__name__)
@@ -30,9 +30,10 @@ VECTOR = 8
 # Labelled texts of each language, and windows of each text, that training sees.
 TEXTS_PER_LANGUAGE = 1500
 WINDOWS_PER_TEXT = 4
+# Share of labelled texts whose score is taken as too low for any language.
+REJECTED = 0.001
 UNDETERMINED = "und"
 _BLOCK = 512
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -44,6 +45,8 @@ class LanguageModel:
     bias: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
+    # Texts in no learned language score less than this.
+    least_score: float = 0.0
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Language probabilities of each row of ``windows`` (bytes, zero padded)."""
@@ -147,14 +150,24 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     if not sample:
         return None
     sample.sort(key=lambda r: (r["lang"], r["text"]))
-    return train_network([r["text"] for r in sample], [r["lang"] for r in sample])
+    texts = [r["text"] for r in sample]
+    model = train_network(texts, [r["lang"] for r in sample])
+    # Halfway between a blind guess and what nearly all labelled texts reach.
+    scores = predict_languages(texts, model)["score"]
+    model.least_score = (1 / len(model.languages) + float(np.quantile(scores[scores > 0], REJECTED))) / 2 if scores.any() else 0.0
+    return model
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether any character of ``text`` is a letter of some script."""
+    return any(c.isalpha() for c in text or "")
 
 
 def predict_languages(texts: Iterable[str | None], model: LanguageModel | None) -> pd.DataFrame:
     """``lang_pred`` and ``score`` of each text, see :func:`identify_languages`."""
     found = []
     for text in texts:
-        if model is None or not text or not _LETTER.search(text):
+        if model is None or not text or not has_letter(text):
             found.append((UNDETERMINED, 0.0))
             continue
         mean = model.probabilities(cut_windows(text.encode("utf-8", "surrogatepass"))).mean(axis=0)
@@ -185,14 +198,22 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, all columns unchanged.
+    """The rows of ``docs`` whose text is in a learned language, all columns unchanged.
 
-    Each row is judged where it is read, so no text moves between tasks. Without
-    a model no text has a language and no row stays.
+    Texts without a letter go, and so do those whose best language scores less
+    than the model's ``least_score``. Without a model every text with a letter
+    stays. Each row is judged where it is read, so no text moves between tasks.
     """
 
-    @F.pandas_udf("boolean")
-    def identified(texts: pd.Series) -> pd.Series:
-        return predict_languages(texts, model)["lang_pred"] != UNDETERMINED
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            if model is None:
+                yield texts.map(has_letter).astype(bool)
+            else:
+                found = predict_languages(texts, model)
+                yield (found["lang_pred"] != UNDETERMINED) & (found["score"] >= model.least_score)
+
+    def identified(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return freeing(identify)(batches)
 
-    return docs.where(identified(F.col(text_col)))
+    return docs.where(F.pandas_udf(identified, "boolean")(F.col(text_col)))

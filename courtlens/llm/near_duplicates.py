@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
 from courtlens.llm.components import connected_components
+from courtlens.llm.memory import freeing
 from courtlens.llm.text import hash_runs, hash_words, mix, signed, split_words
 from courtlens.plans.store import cut_lineage
 
@@ -163,7 +164,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     groups; rows with a null id never link. An empty table gives no rows.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = cut_lineage(source.mapInPandas(_describe, "id long, n_shingles long, set_hash binary, sig binary"))
+    described = cut_lineage(source.mapInPandas(freeing(_describe), "id long, n_shingles long, set_hash binary, sig binary"))
     classes = cut_lineage(
         described.where("n_shingles > 0 and id is not null")
         .groupBy("set_hash")
@@ -214,7 +215,7 @@ def _verified(source: DataFrame, classes: DataFrame, clusters: DataFrame, percen
             yield out[np.array(same, dtype=bool)]
 
     # Both sides grow with the corpus, so neither is ever sent to all tasks.
-    texts = source.join(wanted.hint("shuffle_hash"), "id").mapInPandas(sets, "component long, n_blocks int, id long, shingles binary")
+    texts = source.join(wanted.hint("shuffle_hash"), "id").mapInPandas(freeing(sets), "component long, n_blocks int, id long, shingles binary")
     own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     tasks = (
@@ -237,4 +238,4 @@ def _verified(source: DataFrame, classes: DataFrame, clusters: DataFrame, percen
         yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
     keys = ["component", "i", "j"]
-    return tasks.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
+    return tasks.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(freeing(compare), "a long, b long")

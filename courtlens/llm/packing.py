@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
+from courtlens.llm.memory import freeing
 from courtlens.plans.store import cut_lineage
 
 ship_with_tasks(__name__)
@@ -112,7 +113,7 @@ def tokenize_pieces(
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInPandas(cut, f"id {id_type}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
+    return source.mapInPandas(freeing(cut), f"id {id_type}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
 
 
 def fill_bin(counts: dict[int, int], room: int) -> dict[int, int]:

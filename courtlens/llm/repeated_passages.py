@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
+from courtlens.llm.memory import freeing
 from courtlens.llm.text import hash_runs, hash_words, mix, signed, split_words
 
 ship_with_tasks(__name__)
@@ -97,7 +98,7 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
     originals = texts.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1")
     copies = texts.join(originals, "digest").where("id <> original").select("id", F.lit(True).alias("_copy")).distinct()
 
-    found = source.mapInPandas(seeds, f"id {id_type}, seed long, at int, mark int")
+    found = source.mapInPandas(freeing(seeds), f"id {id_type}, seed long, at int, mark int")
     # A mark stands for a text and a place in it; exact copies have equal marks.
     # Others agree once in four billion times, and then a seed of two is missed.
     # Aggregating keeps one row per seed and task, so a frequent passage costs little.
@@ -141,7 +142,7 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
 
     # Both joins with the texts move them by id in the same way, so Spark does it once.
     windows = docs.join(places.hint("shuffle_hash"), key == F.col("_id"), "left").drop("_id").mapInPandas(
-        extend, f"passage long, check int, parts int, id {id_type}, start int"
+        freeing(extend), f"passage long, check int, parts int, id {id_type}, start int"
     )
     # Both hashes together identify the words by 96 bits. Occurrences of frequent
     # seeds are ranked in parts; the first of each part is ranked again.
@@ -211,5 +212,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "d
             out.append(b" ".join(kept).decode("utf-8", "surrogatepass") if gone else text)
         return pd.Series(out, dtype=object)
 
-    joined = _with_repeats(docs, window, id_col, text_col)
-    return joined.withColumn(text_col, cut(F.col(text_col), F.col("_starts"), F.col("_copy"))).select(*docs.columns)
+    # Columns of the table may have the names used here on the way.
+    others = [c for c in docs.columns if c not in (id_col, text_col)]
+    named = docs.select(id_col, text_col, *(F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(others)))
+    joined = _with_repeats(named, window, id_col, text_col)
+    shortened = joined.withColumn(text_col, cut(F.col(text_col), F.col("_starts"), F.col("_copy")))
+    back = {c: F.col(f"column_{i}").alias(c) for i, c in enumerate(others)}
+    return shortened.select(*(back.get(c, F.col(f"`{c}`")) for c in docs.columns))

@@ -1,15 +1,17 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-A window that compresses much better with the toxic dictionary speaks like the
-toxic texts did. Windows are single words, since abuse is mostly a matter of
-words and most windows then repeat and need compressing only once. Thresholds
-for the compressed lengths, and the probability that goes with a number of
-toxic windows, are calibrated on the labelled sample.
+The toxic one holds the stretches of toxic text whose letter sequences are more
+common there than chance explains, whole words or parts of them. A window that
+compresses much better with the toxic dictionary speaks like the toxic texts
+did. Windows are single words, since most then repeat and need compressing only
+once. Thresholds for the compressed lengths, and the probability that goes with
+a number of toxic windows, are calibrated on the labelled sample.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,11 +30,11 @@ ship_with_tasks(__name__)
 
 # Labelled texts of each class that training sees.
 TEXTS_PER_CLASS = 2000
-DICTIONARY_BYTES = 1024
-# A word marks a class if its share of texts is this many standard errors higher.
-LEAST_DEVIATION = 8.0
-# zstandard stores tiny inputs as they are, so a window is repeated.
-REPEATS = 4
+DICTIONARY_BYTES = 4096
+# Letters of the sequences that are compared between toxic and ordinary texts.
+SEQUENCE = 5
+# Sequences that may enter the toxic dictionary by chance, on average.
+CHANCE_FINDS = 0.1
 MOST_HITS = 6
 CACHED_WINDOWS = 500_000
 # ASCII letters fold to lower case; other ASCII but apostrophes parts words.
@@ -68,17 +70,19 @@ class ToxicityModel:
     def lengths(self, window: bytes) -> tuple[int, int]:
         """Compressed bytes of a window with the toxic and the ordinary dictionary."""
         if self._compressors is None:
-            options = zstandard.ZstdCompressionParameters.from_level(
-                3, strategy=zstandard.STRATEGY_LAZY2, min_match=4, write_content_size=0, write_checksum=0, write_dict_id=0
+            # A thorough search: the best match, not just the first, tells how alike a window is.
+            options = zstandard.ZstdCompressionParameters(
+                window_log=15, hash_log=14, chain_log=14, search_log=9, min_match=4, strategy=zstandard.STRATEGY_LAZY2,
+                write_content_size=0, write_checksum=0, write_dict_id=0,
             )
             self._compressors = [
                 zstandard.ZstdCompressor(
-                    dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+                    dict_data=zstandard.ZstdCompressionDict(_widen(d), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
                     compression_params=options,
                 )
                 for d in (self.toxic, self.ordinary)
             ]
-        data = b" " + (window + b" ") * REPEATS
+        data = _widen(b" " + window + b" ")
         toxic, ordinary = self._compressors
         return len(toxic.compress(data)), len(ordinary.compress(data))
 
@@ -93,11 +97,16 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Probability that ``text`` is labelled toxic."""
-        hits = sum(map(self.is_toxic, cut_windows(text)))
+        hits = sum(map(self.is_toxic, set(cut_windows(text))))
         return self.probabilities[min(hits, MOST_HITS)]
 
 
-def _train_dictionary(samples: list[bytes]) -> bytes:
+def _widen(data: bytes) -> bytes:
+    """Every byte twice, since zstandard finds no match in words of a few bytes."""
+    return np.repeat(np.frombuffer(data, np.uint8), 2).tobytes()
+
+
+def _ordinary_dictionary(samples: list[bytes]) -> bytes:
     """Content of a trained dictionary; text too scarce to train on serves as it is."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -105,36 +114,62 @@ def _train_dictionary(samples: list[bytes]) -> bytes:
         return b" ".join(samples)[-DICTIONARY_BYTES:] or b" "
 
 
-def _marking_words(counts: list[Counter], sizes: list[int]) -> set[bytes]:
-    """Words much more frequent in toxic texts than chance explains."""
-    found, total = set(), sum(sizes)
-    for word, n in counts[1].items():
-        other = counts[0][word]
-        share = (n + other + 1) / (total + 2)
-        error = (share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) ** 0.5
-        if n / sizes[1] - other / sizes[0] >= LEAST_DEVIATION * error:
-            found.add(word)
-    return found
+def _toxic_dictionary(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> bytes:
+    """The stretches of toxic texts that tell them from ordinary ones, the most frequent last.
+
+    A letter sequence is telling if so many of the texts that hold it are toxic
+    that fewer than ``CHANCE_FINDS`` such sequences are expected by chance
+    (Chernoff's bound). Telling sequences that overlap make up a stretch.
+    """
+    sequences = {w: _sequences(w) for text in [*toxic, *ordinary] for w in text}
+    held = [Counter(s for text in texts for s in set().union(*map(sequences.get, text))) for texts in (toxic, ordinary)]
+    share = len(toxic) / (len(toxic) + len(ordinary))
+    limit = np.log(max(1, len(held[0])) / CHANCE_FINDS)
+    telling = set()
+    for sequence, n in held[0].items():
+        other = held[1][sequence]
+        part = n / (n + other)
+        surprise = n * np.log(part / share) + (other * np.log((1 - part) / (1 - share)) if other else 0)
+        if part > share and surprise > limit:
+            telling.add(sequence)
+    stretches: Counter = Counter()
+    for word, n in Counter(w for text in toxic for w in text).items():
+        *runs, spaced = sequences[word]
+        if spaced in telling:
+            stretches[spaced] += n
+            continue
+        marked = "".join("x" if run in telling else " " for run in runs)
+        for found in re.finditer("x+", marked):
+            stretches[spaced[found.start() : found.end() + SEQUENCE - 1]] += n
+    content = b""
+    for stretch, _ in sorted(stretches.items(), key=lambda item: (-item[1], item[0])):
+        if stretch not in content and len(content) + len(stretch) <= DICTIONARY_BYTES:
+            content = stretch + content
+    return content or b" "
+
+
+def _sequences(word: bytes) -> list[bytes]:
+    """All runs of ``SEQUENCE`` bytes of a word between two spaces, and the whole of it."""
+    spaced = b" " + word + b" "
+    return [*(spaced[at : at + SEQUENCE] for at in range(len(spaced) - SEQUENCE + 1)), spaced]
 
 
 def fit_toxicity(texts: list[str], labels: list[int], class_sizes: tuple[int, int]) -> ToxicityModel:
     """Train both dictionaries and calibrate thresholds; ``class_sizes`` are the labels' true counts."""
-    docs, counts, sizes, seen = [], [Counter(), Counter()], [0, 0], set()
+    docs, families, seen = [], ([], []), set()
     for text, label in zip(texts, labels, strict=True):
         words = cut_windows(text)
-        docs.append(words)
+        docs.append(set(words))
         # Near copies would make the words of one text look typical: one of each
         # family, told by the lowest hash of its word runs, is counted.
         runs = hash_runs(hash_words(words), 4)
         family = int(runs.min()) if len(runs) else tuple(words)
         if family not in seen:
             seen.add(family)
-            counts[label].update(set(words))
-            sizes[label] += 1
-    marks = _marking_words(counts, sizes) if all(sizes) else set()
-    toxic = [b" " + b" ".join(w for w in d if w in marks) + b" " for d, y in zip(docs, labels, strict=True) if y]
-    ordinary = [b" ".join(w for w in d if w not in marks) for d, y in zip(docs, labels, strict=True) if not y]
-    model = ToxicityModel(_train_dictionary([t for t in toxic if t.strip()]), _train_dictionary(ordinary), 0, 0, [])
+            families[label].append(docs[-1])
+    toxic = _toxic_dictionary(families[1], families[0]) if all(families) else b" "
+    ordinary = [b" ".join(cut_windows(text)) for text, label in zip(texts, labels, strict=True) if not label]
+    model = ToxicityModel(toxic, _ordinary_dictionary(ordinary), 0, 0, [])
 
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for d in docs for w in d))}
     lengths = np.array([model.lengths(w) for w in vocabulary] or [(0, 0)])
@@ -145,7 +180,7 @@ def fit_toxicity(texts: list[str], labels: list[int], class_sizes: tuple[int, in
     weights = np.where(y, class_sizes[1] / max(1, y.sum()), class_sizes[0] / max(1, (~y).sum()))
     best = -np.inf
     for cost in np.unique(lengths[:, 0])[:12].tolist():
-        for gain in (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9):
+        for gain in (0.2, 0.3, 0.4, 0.5, 0.6, 0.8):
             hit = (lengths[:, 0] <= cost) & (lengths[:, 1] - lengths[:, 0] >= gain * sizes_in_bytes)
             hits = np.minimum(np.bincount(owner[hit[flat]], minlength=len(docs)), MOST_HITS)
             positive = np.bincount(hits, weights * y, MOST_HITS + 1)

@@ -212,10 +212,32 @@ def test_leaks_are_found_after_edits(spark):
     assert found == {(0, 0, 0), (1, 2, 2), (2, 1, 0), (5, 10, 0)}
 
 
+def test_rare_abuse_is_learned_in_every_language():
+    """Made-up languages with made-up abusive words; each text holds a few of many."""
+    draw, texts, labels = random.Random(8), [], []
+    for language in range(3):
+        usual = ["".join(draw.choice("aeioumnrst") for _ in range(draw.randint(3, 9))) for _ in range(300)]
+        abusive = [f"zq{'xyw'[language]}{draw.choice(usual)}" for _ in range(20)]
+        for i in range(500):
+            toxic = i % 5 == 0
+            inserted = draw.sample(abusive, 5) if toxic else []
+            texts.append(" ".join(draw.sample(draw.choices(usual, k=60) + inserted, 60 + len(inserted))))
+            labels.append(int(toxic))
+    train = [i for i in range(len(texts)) if i % 3]
+    held_out = [i for i in range(len(texts)) if i % 3 == 0]
+    n_toxic = sum(labels[i] for i in train)
+    model = toxicity.fit_toxicity([texts[i] for i in train], [labels[i] for i in train], (len(train) - n_toxic, n_toxic))
+    caught = [model.score(texts[i]) >= 0.3 for i in held_out if labels[i]]
+    wrong = [model.score(texts[i]) >= 0.3 for i in held_out if not labels[i]]
+    assert np.mean(caught) > 0.95 and np.mean(wrong) < 0.01
+
+
 @pytest.mark.parametrize("size", [1, 3, 7, 8, 9, 10, 12, 15])
 def test_exact_copies_of_short_items_are_all_found(size):
     items = [[f"{size}x{i}x{k}" for k in range(size)] for i in range(60)]
-    texts = [" ".join(words(20 + i % 7) + item + words(30)) for i, item in enumerate(items)]
+    # Items under eight words count only as a whole line.
+    gap = "\n" if size < 8 else " "
+    texts = [gap.join([" ".join(words(20 + i % 7)), " ".join(item), " ".join(words(30))]) for i, item in enumerate(items)]
     rows = [(i, " ".join(item)) for i, item in enumerate(items)]
     found = {(at, item, edits) for at, item, _, _, edits in decontamination._Items(rows, 1).matches(texts, 0.2)}
     assert found == {(i, i, 0) for i in range(60)}
@@ -276,7 +298,7 @@ def test_languages_and_toxicity_are_learned(spark):
     found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()}
     assert found == {0: "aa", 1: "bb", 2: "und", 3: "und"}
     assert [r.doc_id for r in language.keep_identified(docs, model).orderBy("doc_id").collect()] == [0, 1]
-    assert language.keep_identified(docs, None).count() == 0
+    assert language.keep_identified(docs, None).count() == 2
 
     plain = [make("aa", 60) for _ in range(300)]
     rude = [f"{make('aa', 30)} {rng.choice(['grobian', 'schurke'])} {make('aa', 30)}" for _ in range(60)]
