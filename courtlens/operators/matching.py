@@ -78,6 +78,13 @@ def match_count_by_date(tables: Tables, word: str) -> DataFrame:
     ).select("decision_date", "n_cases", "n_matching", "rate")
 
 
+def match_rate_by_year(tables: Tables, word: str) -> DataFrame:
+    """Per decision year (the date's first four characters) over all stored cases: how many contain ``word``."""
+    rows = tables.cases.select(F.substring("decision_date", 1, 4).alias("decision_year"), "case_body")
+    match = like_contains(F.col("case_body"), word)
+    return _rates(rows, ["decision_year"], match).select("decision_year", "n_cases", "n_matching", "rate")
+
+
 def match_rates_for_words(tables: Tables, words: list[str]) -> DataFrame:
     """match_rate_by_state for each distinct word, from one scan of the bodies.
 

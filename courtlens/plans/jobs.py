@@ -14,8 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlens.operators import approx, counts, diagnostics, matching, prompts, trends
-from courtlens.plans import store
+from courtlens.operators import (
+    approx,
+    citations,
+    counts,
+    diagnostics,
+    distinctive,
+    matching,
+    passages,
+    prompts,
+    search,
+    trends,
+)
+from courtlens.plans import refresh, store
 from courtlens.plans import tables as tb
 from courtlens.sources import responses as rs
 from courtlens.sources.court_listing import extract_courts as _extract_courts
@@ -26,6 +37,7 @@ from courtlens.streaming.landing import landing_stream
 # Probe words: a common word, a verb, a word that also matches inside others.
 DEFAULT_WORD = "the"
 DEFAULT_WORDS = ["the", "women", "has"]
+DEFAULT_QUERY = "rights of women before the court"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -229,6 +241,11 @@ def match_count_by_date(spark: SparkSession, data_dir: str, word: str = DEFAULT_
     return matching.match_count_by_date(text_tables(spark, data_dir), word)
 
 
+def match_rate_by_year(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD) -> DataFrame:
+    """Cases, matches and match rate of ``word`` per decision year, over all stored cases."""
+    return matching.match_rate_by_year(text_tables(spark, data_dir), word)
+
+
 def match_rates_for_words(spark: SparkSession, data_dir: str, words: list[str] | None = None) -> DataFrame:
     """match_rate_by_state for every distinct word of ``words`` from one scan."""
     return matching.match_rates_for_words(text_tables(spark, data_dir), list(DEFAULT_WORDS if words is None else words))
@@ -259,6 +276,32 @@ def state_rate_map(spark: SparkSession, data_dir: str, word: str = DEFAULT_WORD)
     return matching.state_rate_map(text_tables(spark, data_dir), word)
 
 
+def case_passages(spark: SparkSession, data_dir: str, phrase: str = DEFAULT_WORD, context: int = 100) -> DataFrame:
+    """Every occurrence of ``phrase`` in the located cases with the ``context`` characters around it."""
+    return passages.case_passages(raw_tables(spark, data_dir), phrase, context)
+
+
+# Search and citations ------------------------------------------------------
+
+
+def search_cases(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, root: str | None = None) -> DataFrame:
+    """Stored cases ranked by relevance to ``query`` (BM25).
+
+    A ``root`` that holds stored tables and an index is searched as it is;
+    otherwise both are built there first.
+    """
+    root = root or f"{store.store_root(spark)}/search-{store.new_version()}"
+    if not store.is_published(spark, root, "index_size"):
+        tb.write_tables(spark, raw_tables(spark, data_dir), rejected_responses(spark, data_dir), root)
+        search.build_index(store.read_latest(spark, root, "cases"), root)
+    return search.search(spark, root, tb.read_tables(spark, root), query)
+
+
+def case_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every citation of every opinion, with the case of the corpus that it leads to."""
+    return citations.case_citations(read(spark, data_dir, "responses"))
+
+
 # Trends ------------------------------------------------------------------
 
 
@@ -307,6 +350,11 @@ def vocabulary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.vocabulary_by_date(raw_tables(spark, data_dir))
 
 
+def distinctive_words_by_state(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each state's cases most apart from those of all other states."""
+    return distinctive.distinctive_words_by_state(text_tables(spark, data_dir), k)
+
+
 # Data quality -------------------------------------------------------------
 
 
@@ -355,6 +403,14 @@ def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.page_chain_order(read(spark, data_dir, "responses"))
 
 
+def court_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For case courts that link to none, the court that the page's full court name means."""
+    case = F.explode("cases.case")
+    courts = rs.windowed_pages(read(spark, data_dir, "responses")).select(case.alias("c")).select("c.court.*")
+    windowed = courts.select(F.col("name_abbreviation").alias("court_abbr"), F.col("name").alias("upstream_name"))
+    return diagnostics.court_suggestions(windowed, store.cut_lineage(_courts(spark, data_dir)))
+
+
 def empty_case_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed cases with a missing or empty opinion text."""
     return diagnostics.empty_case_bodies(corpus_window(spark, data_dir))
@@ -393,6 +449,22 @@ def prompt_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.prompt_word_frequency(raw_tables(spark, data_dir), prompt_commands(spark, data_dir))
 
 
+def answer_prompt_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Answer every logged request from stored tables; one row per line with the size of its answer.
+
+    A ``root`` without stored tables gets them first. The answer rows of each
+    distinct request are written there as ``answer_<action>``.
+    """
+    root = root or f"{store.store_root(spark)}/answers-{store.new_version()}"
+    if not store.is_published(spark, root, "cases"):
+        tb.write_tables(spark, raw_tables(spark, data_dir), rejected_responses(spark, data_dir), root)
+    commands = prompt_commands(spark, data_dir)
+    answers = prompts.answer_requests(tb.read_tables(spark, root), commands)
+    store.write_version(spark, root, {f"answer_{action}": rows for action, rows in answers.items()})
+    written = {action: store.read_latest(spark, root, f"answer_{action}") for action in answers}
+    return prompts.answered_lines(commands, written)
+
+
 # Approximate answers -------------------------------------------------------
 
 
@@ -449,6 +521,13 @@ def append_cases(
     return store.read_appended(spark, root, "cases")
 
 
+def daily_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the days that the store at ``root`` lacks; one row per loaded day with what it added."""
+    root = root or f"{store.store_root(spark)}/daily-{store.new_version()}"
+    courts = store.cut_lineage(_courts(spark, data_dir))
+    return refresh.refresh(spark, read(spark, data_dir, "responses"), courts, root)
+
+
 # Streaming -----------------------------------------------------------------
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtlens.plans.store import cut_lineage
+
 # Keys per bucket of the two-level prefix sum. With dense keys a bucket holds at
 # most this many rows; the bucket table holds (key range / width) rows.
 BUCKET_WIDTH = 1 << 16
@@ -83,3 +85,22 @@ def number_rows(
     """Number rows ``start, start+1, ...`` in (order_prefix..., key) order."""
     out = prefix_offsets(df, key, None, order_prefix)
     return out.withColumn(name, (F.col("offset") + F.lit(start)).cast("long")).drop("offset")
+
+
+def number_in_order(df: DataFrame, order: list[str], name: str, start: int = 1) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in the order of any columns.
+
+    Rows are sorted in ranges and written; a row's number is its place in its
+    range plus the sizes of the ranges before it, of which there are as many as
+    partitions. ``order`` should tell all rows apart, since equal ones share a task.
+    """
+    # The generated id holds the partition in its upper bits and the place in its lower 33.
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = cut_lineage(ranges.withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_id", 33))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = placed.join(F.broadcast(bases), "_range")
+    return numbered.withColumn(name, (F.col("_base") + place + F.lit(start)).cast("long")).drop("_id", "_range", "_base")

@@ -97,6 +97,11 @@ def _versions(spark: SparkSession, root: str, name: str) -> list[str]:
     return [row[0] for row in rows]
 
 
+def is_published(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the store at ``root`` holds a complete table ``name``."""
+    return bool(_versions(spark, root, name))
+
+
 def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` as last written; each version replaces the one before."""
     versions = _versions(spark, root, name)

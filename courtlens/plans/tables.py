@@ -94,9 +94,15 @@ def window_cases(responses: DataFrame, jurisdiction: str, date_min: str, with_bo
     the filtered results array, so numbering needs no sort of the rows. Without
     ``with_body`` the opinion texts are not assembled.
     """
-    pages = rs.windowed_pages(responses, jurisdiction, date_min)
-    return pages.select("fetch_seq", F.posexplode("cases").alias("rank", "_c")).select(
+    return case_rows(rs.windowed_pages(responses, jurisdiction, date_min), with_body)
+
+
+def case_rows(pages: DataFrame, with_body: bool = True, keep: list[str] | None = None) -> DataFrame:
+    """One row per in-window case of ``pages``, with the page's ``keep`` columns."""
+    keep = keep or []
+    return pages.select("fetch_seq", *keep, F.posexplode("cases").alias("rank", "_c")).select(
         "fetch_seq",
+        *keep,
         F.col("rank").cast("long").alias("rank"),
         F.col("_c.result_pos").cast("int").alias("result_pos"),
         F.col("_c.case.id").alias("source_id"),

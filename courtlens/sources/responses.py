@@ -24,7 +24,7 @@ LANDING_META = ["url", "fetch_seq", "page_no", "jurisdiction", "fetched_at"]
 # Fields of a case result the engine reads; everything else in a page is skipped.
 CASE_SCHEMA = (
     "struct<id: bigint, name: string, name_abbreviation: string, decision_date: string, "
-    "court: struct<name_abbreviation: string>, "
+    "court: struct<name: string, name_abbreviation: string>, citations: array<struct<cite: string>>, "
     "casebody: struct<data: struct<opinions: array<struct<text: string>>>>>"
 )
 # ``next`` stays a variant, so that a string is told from a number.
@@ -284,13 +284,17 @@ def windowed_pages(
     order, so a case's rank inside its page is its index here and the page's
     count is the array size; no shuffle is needed to number cases.
     """
-    pages = decoded_pages(responses, jurisdiction)
-    indexed = F.transform("page.results", lambda c, i: F.struct(i.alias("result_pos"), c.alias("case")))
+    return window_results(decoded_pages(responses, jurisdiction), F.col("page.results"), date_min)
+
+
+def window_results(pages: DataFrame, results: Column, date_min: str, *keep: str) -> DataFrame:
+    """``pages`` with those of their ``results`` decided on or after ``date_min``, see :func:`windowed_pages`."""
+    indexed = F.transform(results, lambda c, i: F.struct(i.alias("result_pos"), c.alias("case")))
     kept = F.filter(
         indexed,
         lambda p: p["case"]["decision_date"].isNotNull()
         & (p["case"]["decision_date"] >= F.lit(date_min)),
     )
-    return pages.select("fetch_seq", "jurisdiction", kept.alias("cases")).withColumn(
+    return pages.select("fetch_seq", "jurisdiction", *keep, kept.alias("cases")).withColumn(
         "n_cases", F.size("cases").cast("long")
     )
