@@ -152,9 +152,12 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     sample.sort(key=lambda r: (r["lang"], r["text"]))
     texts = [r["text"] for r in sample]
     model = train_network(texts, [r["lang"] for r in sample])
-    # Halfway between a blind guess and what nearly all labelled texts reach.
+    # A quarter of the way from a blind guess to what nearly all labelled texts
+    # reach: ordinary texts with mixed windows can score well below the others.
     scores = predict_languages(texts, model)["score"]
-    model.least_score = (1 / len(model.languages) + float(np.quantile(scores[scores > 0], REJECTED))) / 2 if scores.any() else 0.0
+    if scores.any():
+        guess = 1 / len(model.languages)
+        model.least_score = guess + (float(np.quantile(scores[scores > 0], REJECTED)) - guess) / 4
     return model
 
 
