@@ -26,6 +26,8 @@ flat AS (
         json_extract_string(elem, '$.decision_date') AS decision_date,
         json_extract_string(elem, '$.court.name_abbreviation') AS court_abbr,
         CASE WHEN json_type(elem, '$.casebody.data.opinions') = 'ARRAY'
+              AND len(list_filter(json_extract_string(elem, '$.casebody.data.opinions[*].text'), lambda t: t IS NULL)) = 0
+              AND len(json_extract(elem, '$.casebody.data.opinions[*].text')) = json_array_length(elem, '$.casebody.data.opinions')
              THEN array_to_string(json_extract_string(elem, '$.casebody.data.opinions[*].text'), '') END AS case_body
     FROM elems
 ),

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,52 +83,62 @@ def merge_responses(responses: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     return first_per_url(responses.select(*LANDING_COLUMNS), [in_batch.asc()])
 
 
-# Largest number of landing ids shipped to every task for the copy and loser
+# Largest number of landings shipped to every task for the copy and loser
 # filters; beyond it the kept landings are chosen with a shuffle join instead.
 FILTER_MAX_IDS = 2_000_000
 
 
+def _with_address(responses: DataFrame) -> DataFrame | None:
+    """``responses`` with the place of each row in its file, or None if the source has no such places."""
+    try:
+        return responses.select(
+            *LANDING_COLUMNS, F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        )
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNRESOLVED_COLUMN.WITH_SUGGESTION", "FIELD_NOT_FOUND"):
+            raise
+        return None
+
+
 def kept_responses(
     responses: DataFrame, jurisdiction: str | None = None, max_ids: int = FILTER_MAX_IDS
 ) -> DataFrame:
     """The earliest landing of every url (a merge with every row already stored).
 
-    Decisions are made on the narrow (url, fetch_seq, jurisdiction) columns:
-    *losers* are landings beaten by an earlier landing of their url, *copies*
-    are landing ids that occur on more than one row. Both sets are small next
-    to the table (re-fetches and double writes), so when their measured sizes
-    allow, losers are dropped by a broadcast anti-join and only rows of copied
-    ids are shuffled to collapse them; every other body stays where it was
-    read. Otherwise the same anti-join is a shuffle, which moves each kept body
-    once. Landings without a url are never beaten.
+    Decisions are made on narrow columns: *losers* are landings beaten by an
+    earlier landing of their url, *copies* are further rows of a landing that
+    was written more than once, known by their place in their file. Both sets
+    are small next to the table (re-fetches and double writes), so when their
+    measured sizes allow, both are dropped by broadcast anti-joins: bodies are
+    read once and stay where they were read. Otherwise, and for rows that do
+    not come from Parquet files, the same choice is made with a shuffle, which
+    moves each kept body once. Landings without a url are never beaten.
     """
-    meta = responses.select("url", "fetch_seq", "jurisdiction")
-    rows = responses.select(*LANDING_COLUMNS)
-    if jurisdiction is not None:
-        rows = rows.where(F.col("jurisdiction") == F.lit(jurisdiction))
+
+    def scoped(rows: DataFrame) -> DataFrame:
+        return rows if jurisdiction is None else rows.where(F.col("jurisdiction") == F.lit(jurisdiction))
+
     # First landing per url by a partial aggregate (a url landed very often is
     # combined inside each task), joined back on url to find beaten landings.
-    firsts = meta.groupBy("url").agg(F.min("fetch_seq").alias("_first"))
-    beaten = meta.join(firsts, "url").where(F.col("fetch_seq") > F.col("_first"))
-    if jurisdiction is not None:
-        beaten = beaten.where(F.col("jurisdiction") == F.lit(jurisdiction))
-    losers = beaten.select("fetch_seq").distinct()
-    scope = meta if jurisdiction is None else meta.where(F.col("jurisdiction") == F.lit(jurisdiction))
-    copied = scope.groupBy("fetch_seq").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("fetch_seq")
-    sizes = dict(
-        losers.select(F.lit("losers").alias("set"))
-        .unionByName(copied.select(F.lit("copied").alias("set")))
-        .groupBy("set")
-        .count()
-        .collect()
-    )
-    n_losers, n_copied = sizes.get("losers", 0), sizes.get("copied", 0)
-    if n_losers <= max_ids and n_copied <= max_ids:
-        alive = rows.join(F.broadcast(losers), "fetch_seq", "left_anti")
-        single = alive.join(F.broadcast(copied), "fetch_seq", "left_anti")
-        collapsed = alive.join(F.broadcast(copied), "fetch_seq", "left_semi").dropDuplicates(["fetch_seq"])
-        return single.unionByName(collapsed).select(*LANDING_COLUMNS)
-    joined = rows.join(losers, "fetch_seq", "left_anti")
+    firsts = responses.groupBy("url").agg(F.min("fetch_seq").alias("_first"))
+    meta = scoped(responses.select("url", "fetch_seq", "jurisdiction"))
+    losers = meta.join(firsts, "url").where(F.col("fetch_seq") > F.col("_first")).select("fetch_seq").distinct()
+    placed = _with_address(responses)
+    if placed is not None:
+        rows = scoped(placed)
+        place = F.struct("_file", "_row")
+        written = rows.groupBy("fetch_seq").agg(F.min(place).alias("_kept"), F.count(F.lit(1)).alias("_n"))
+        copies = (
+            rows.select("fetch_seq", "_file", "_row")
+            .join(written.where("_n > 1"), "fetch_seq")
+            .where(place != F.col("_kept"))
+            .select("fetch_seq", "_file", "_row")
+        )
+        sets = losers.select(F.lit("losers").alias("set")).unionByName(copies.select(F.lit("copies").alias("set")))
+        if all(n <= max_ids for _, n in sets.groupBy("set").count().collect()):
+            alive = rows.join(F.broadcast(losers), "fetch_seq", "left_anti")
+            return alive.join(F.broadcast(copies), ["fetch_seq", "_file", "_row"], "left_anti").select(*LANDING_COLUMNS)
+    joined = scoped(responses.select(*LANDING_COLUMNS)).join(losers, "fetch_seq", "left_anti")
     return joined.dropDuplicates(["fetch_seq"]).select(*LANDING_COLUMNS)
 
 
@@ -216,8 +227,13 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def opinion_text(opinions: Column) -> Column:
-    """Opinion texts joined in order with no separator; [] gives '', null stays null."""
-    return F.array_join(F.transform(opinions, lambda o: o["text"]), "")
+    """Opinion texts joined in order with no separator; [] gives ''.
+
+    Null opinions, and a null text in one of them, give null: part of a text is
+    never taken for the whole.
+    """
+    texts = F.transform(opinions, lambda o: o["text"])
+    return F.when(F.forall(texts, lambda t: t.isNotNull()), F.array_join(texts, ""))
 
 
 def _case_fields(case: Column) -> list[Column]:

@@ -173,12 +173,16 @@ def flatten(responses: list[dict]) -> list[dict]:
                     "case_name_abbr": _get(c, "name_abbreviation"),
                     "decision_date": _get(c, "decision_date"),
                     "court_abbr": _get(c, "court", "name_abbreviation"),
-                    "case_body": None if ops is None else "".join(o.get("text") or "" for o in ops),
+                    "case_body": _joined(None if ops is None else [_get(o, "text") for o in ops]),
                 }
             )
     return out
 
 
+def _joined(texts: list | None) -> str | None:
+    return None if texts is None or None in texts else "".join(texts)
+
+
 def window(flat: list[dict], jurisdiction="us", date_min="2016-01-01") -> list[dict]:
     return [
         r for r in flat

@@ -69,6 +69,11 @@ def test_kept_landings_filter_by_broadcast(spark, data_root):
     assert "SortMergeJoin" not in text
 
 
+def test_landed_bodies_are_scanned_once(spark, data_root):
+    text = plan(rs.flatten_cases(jobs.read(spark, str(data_root / "sf0.01"), "responses")))
+    assert len([line for line in text.splitlines() if line.startswith("ReadSchema") and "body" in line]) == 1
+
+
 def test_top_words_limit_before_shuffle(stored):
     assert plan(trends.top_words_by_date(stored, 10)).count("WindowGroupLimit") >= 2
 

@@ -107,10 +107,10 @@ def test_round_ratio_matches_python(spark):
 
 
 def test_opinion_text_joins_without_separator(spark):
-    df = spark.createDataFrame([([("so ordered.",), ("I dissent",)],), ([],), (None,)],
+    df = spark.createDataFrame([([("so ordered.",), ("I dissent",)],), ([],), (None,), ([("so ordered.",), (None,)],)],
                                "ops array<struct<text: string>>")
     out = [r[0] for r in df.select(rs.opinion_text(F.col("ops"))).collect()]
-    assert out == ["so ordered.I dissent", "", None]
+    assert out == ["so ordered.I dissent", "", None, None]
 
 
 def _tables(spark, cases_rows):
@@ -176,7 +176,7 @@ def test_dc_court_takes_dc_state(spark):
     assert courts_from_raw(raw, states).first()["state_id"] == 51
 
 
-def test_merge_keeps_stored_and_collapses_copies(spark):
+def test_merge_keeps_stored_and_collapses_copies(spark, tmp_path):
     import datetime as dt
 
     early, late = dt.datetime(2018, 10, 1), dt.datetime(2018, 12, 1)
@@ -196,6 +196,11 @@ def test_merge_keeps_stored_and_collapses_copies(spark):
     fallback = sorted(tuple(r) for r in rs.kept_responses(df, max_ids=0).collect())
     assert fallback == sorted(tuple(r) for r in rs.kept_responses(df).collect())
     assert sorted(r.url for r in rs.kept_responses(df, "us").collect()) == ["u1", "u2", "u3"]
+    # rows read from files are told apart by their place, also copies that lie in different files
+    df.repartition(3, "fetched_at", "body").write.parquet(str(tmp_path / "landed"))
+    df.limit(0).unionByName(df.where("url = 'u2'").limit(1)).write.mode("append").parquet(str(tmp_path / "landed"))
+    stored = spark.read.parquet(str(tmp_path / "landed"))
+    assert sorted(tuple(r) for r in rs.kept_responses(stored).collect()) == fallback
 
 
 @pytest.mark.parametrize(
