@@ -7,8 +7,10 @@ so edit distance becomes Hamming distance between the emitted words. Sampling a
 few steps of the walk as a key (bit-sampling LSH) then finds passages that are
 nearly equal. Keys are taken from each word of a benchmark item and of a
 document. Independent walks are added until edited copies of the shortest items
-are found with the target recall. Each hit is verified by its exact edit
-distance. Items too short for a walk are looked up as a whole.
+are found with the target recall. Where even many walks would miss it, because
+very many edits are allowed, every run of words that such a copy must have left
+unedited is looked up instead, which misses nothing. Each hit is verified by its
+exact edit distance. Items too short for a walk are looked up as a whole.
 """
 
 from __future__ import annotations
@@ -101,8 +103,8 @@ def edit_words(words: np.ndarray, edits: int, rng: np.random.Generator) -> np.nd
     return out
 
 
-def count_walks(items: list[np.ndarray], max_edits: float) -> int:
-    """Walks that find edited copies of the shortest of ``items`` with the target recall."""
+def count_walks(items: list[np.ndarray], max_edits: float) -> int | None:
+    """Walks that find edited copies of the shortest of ``items`` with the target recall; None if too few do."""
     tried = sorted((w for w in items if len(w) >= LEAST_WORDS), key=lambda w: (len(w), w.tolist()))[:TRIED_ITEMS]
     rng = np.random.default_rng(3)
     # Other words follow a copy in a document, as they do here.
@@ -112,16 +114,24 @@ def count_walks(items: list[np.ndarray], max_edits: float) -> int:
         for _ in range(TRIED_COPIES)
     ]
     missed = copies
-    for walk in range(MOST_WALKS):
+    for walk in range(MOST_WALKS + 1):
         # Real edits can be harder than these, so a quarter of the misses is aimed at.
         if len(missed) <= (1 - TARGET_RECALL) / 4 * len(copies):
             return max(1, walk)
+        if walk == MOST_WALKS:
+            break
         missed = [
             (item, copy)
             for item, copy in missed
             if not set(window_keys(item, walk)[: 1 - LEAST_WINDOW].tolist()) & set(window_keys(copy, walk).tolist()) - {0}
         ]
-    return MOST_WALKS
+    return None
+
+
+def unedited_run(n_words: int, max_edits: float) -> int:
+    """Words in a row that every copy of an item keeps, however its edits are spread."""
+    edits = int(max_edits * n_words)
+    return max(1, (n_words - edits) // (edits + 1))
 
 
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -144,21 +154,27 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class _Items:
     """Keys of benchmark items with a small bit table in front of them."""
 
-    def __init__(self, items: list[tuple[object, str]], n_walks: int) -> None:
+    def __init__(self, items: list[tuple[object, str]], n_walks: int | None, max_edits: float = MAX_EDITS) -> None:
         self.ids, self.words = [i for i, _ in items], [passage_words(t) for _, t in items]
         self.distinct = [set(w.tolist()) for w in self.words]
-        self.n_walks = n_walks if any(len(w) >= LEAST_WORDS for w in self.words) else 0
+        self.n_walks = n_walks if n_walks and any(len(w) >= LEAST_WORDS for w in self.words) else 0
         self.windows: dict[int, set[tuple[int, int]]] = defaultdict(set)
         # A walk can leave an item of up to STEPS words, so these are also looked up as a whole.
-        self.whole_lengths = sorted({len(w) for w in self.words if 0 < len(w) <= STEPS})
+        lengths = {len(w) for w in self.words if 0 < len(w) <= STEPS}
         for number, words in enumerate(self.words):
             if 0 < len(words) <= STEPS:
                 self.windows[int(whole_keys(words, len(words))[0])].add((number, 0))
             if len(words) >= LEAST_WORDS:
-                for walk in range(n_walks):
+                if n_walks is None:
+                    run = unedited_run(len(words), max_edits)
+                    lengths.add(run)
+                    for start, key in enumerate(whole_keys(words, run).tolist()):
+                        self.windows[key].add((number, start))
+                for walk in range(self.n_walks):
                     for start, key in enumerate(window_keys(words, walk)[: 1 - LEAST_WINDOW].tolist()):
                         if key:
                             self.windows[key].add((number, start))
+        self.whole_lengths = sorted(lengths)
         self.present = np.zeros(1 << _FILTER_BITS, bool)
         if self.windows:
             self.present[np.fromiter(self.windows, np.uint64) >> np.uint64(64 - _FILTER_BITS)] = True
@@ -267,7 +283,7 @@ def _item_blocks(items: DataFrame, max_edits: float) -> Iterator[Broadcast]:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
         rows = [(r["item_id"], r["text"]) for r in part.collect()]
         n_walks = count_walks([passage_words(text) for _, text in rows], max_edits)
-        yield items.sparkSession.sparkContext.broadcast((rows, n_walks))
+        yield items.sparkSession.sparkContext.broadcast((rows, n_walks, max_edits))
 
 
 def keep_clean(

@@ -146,7 +146,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    sample, _ = labelled_sample(rows, "lang", TEXTS_PER_LANGUAGE, "text")
+    sample, _ = labelled_sample(rows, "lang", TEXTS_PER_LANGUAGE)
     if not sample:
         return None
     sample.sort(key=lambda r: (r["lang"], r["text"]))

@@ -4,13 +4,15 @@ A logistic regression over word one- and two-grams is trained on the notices
 below, shortened at random, against ordinary paragraphs of the corpus. Its
 weights form a small table. Paragraphs are scored by joining their n-grams with
 that table; a paragraph whose n-grams the model does not know scores the bias
-alone, which is always the unknown class, so it needs no join. A prediction is
-confirmed if the paragraph shares enough word triplets with a notice of the
-predicted family.
+alone, which is always the unknown class, so it needs no join. Notices of other
+licences look much like the known ones; the unknown class learns them from known
+notices under a changed name. A prediction is confirmed if the paragraph names
+the predicted family and shares enough word triplets with one of its notices.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -62,6 +64,21 @@ NOTICES = {
     ],
 }
 UNKNOWN = "unknown"
+# What names each family in a text of lower-case words between single spaces.
+NAMED_BY = {
+    "apache": r"\bapache (software )?license\b",
+    "mit": r"\bmit license\b|\bpermission is hereby granted free of charge\b",
+    "gpl": r"\bgnu general public\b|\bgnu gpl\b",
+    "bsd": r"\bbsd\b|\bredistribution and use in source and binary forms\b",
+    "mpl": r"\bmozilla public\b",
+    "cc-by": r"\bcc by \d|\battribution \d",
+    "cc-by-sa": r"\bby sa\b|\battribution sharealike\b",
+    "cc-by-nc": r"\bby nc \d|\battribution noncommercial \d",
+    "proprietary": r"\ball rights reserved\b",
+}
+# The words that another licence replaces by its own name, and those after which it has one more condition.
+_NAMES = re.compile(r"\b(apache|mit|gnu|gpl|bsd|mozilla)\b")
+_CONDITIONS = re.compile(r"\b(by|sa|nc|attribution|sharealike|noncommercial) (?=\d)")
 # Sentences that use the words of licences without granting one.
 ORDINARY = [
     "The driver renewed the license of the car.",
@@ -107,9 +124,18 @@ def train_classifier(ordinary: list[str], seed: int = 3) -> tuple[list[str], lis
             for copy in range(COPIES):
                 # Later copies lose words and sentence ends, as notices in the wild do.
                 keep = rng.random(len(words)) > 0.15 * (copy > 0)
-                rows.append([w for w, k in zip(words, keep, strict=True) if k])
-                labels.append(label)
+                text = " ".join(w for w, k in zip(words, keep, strict=True) if k)
+                # A copy that lost the family's name could be any licence.
+                if re.search(NAMED_BY[family], text):
+                    rows.append(text.split())
+                    labels.append(label)
     known = {g for r in rows for n in (1, 2) for g in _grams(r, n)}
+    for row in rows.copy():
+        text = " ".join(row)
+        renamed = _NAMES.sub("*", _CONDITIONS.sub(r"\1 * ", text))
+        if renamed != text:
+            rows.append(renamed.split())
+            labels.append(len(families) - 1)
     for text in ordinary + ORDINARY * COPIES:
         rows.append(_plain_words(text))
         labels.append(len(families) - 1)
@@ -167,7 +193,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns (id, paragraph, family, probability, overlap, confirmed).
     ``overlap`` is the share of the paragraph's or the notice's word triplets,
     whichever has fewer, that both have; ``confirmed`` says that it reaches
-    ``LEAST_OVERLAP``. Null and empty texts hold no licence. Rows that share an
+    ``LEAST_OVERLAP`` and that the paragraph names the family. Null and empty texts hold no licence. Rows that share an
     id and a paragraph are told apart by their text; exact copies of a row give
     one result.
     """
@@ -200,10 +226,11 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where((F.col("family") != UNKNOWN) & (F.col("probability") >= least))
     )
 
-    templates = [(f, [*dict.fromkeys(_grams(_plain_words(n), 3))]) for f, notices in NOTICES.items() for n in notices]
-    known = spark.createDataFrame(templates, "family string, triplets array<string>").groupBy("family").agg(
-        F.collect_list("triplets").alias("templates")
-    )
+    templates = [
+        (family, NAMED_BY[family], [[*dict.fromkeys(_grams(_plain_words(n), 3))] for n in notices])
+        for family, notices in NOTICES.items()
+    ]
+    known = spark.createDataFrame(templates, "family string, named_by string, templates array<array<string>>")
     at = F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1)))
     own = F.array_distinct(F.transform(at, lambda i: F.array_join(F.slice("words", i, F.lit(3)), " ")))
     shares = F.transform(
@@ -213,9 +240,13 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         named.join(F.broadcast(known), "family")
         .withColumn("own", own)
         .select(
-            F.col("id").alias(id_col), "paragraph", "family", "probability", F.array_max(shares).alias("overlap")
+            F.col("id").alias(id_col),
+            "paragraph",
+            "family",
+            "probability",
+            F.array_max(shares).alias("overlap"),
+            ((F.array_max(shares) >= LEAST_OVERLAP) & F.rlike(F.array_join("words", " "), "named_by")).alias("confirmed"),
         )
-        .withColumn("confirmed", F.col("overlap") >= LEAST_OVERLAP)
     )
 
 

@@ -24,6 +24,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from courtlens.functions.tasks import ship_with_tasks
 from courtlens.llm.components import connected_components
@@ -161,22 +162,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     percent of their union in common. ``component_id`` is the smallest id that
     links lead to; ``kept`` marks that document. Texts that are null or have no
     words are linked with nothing. Repeated ids with different texts join their
-    groups; rows with a null id never link. An empty table gives no rows.
+    groups; rows with a null id never link. Ids are whole numbers or texts. An
+    empty table gives no rows.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = cut_lineage(source.mapInPandas(freeing(_describe), "id long, n_shingles long, set_hash binary, sig binary"))
+    id_type = "string" if docs.schema[id_col].dataType == StringType() else "long"
+    source = docs.select(F.col(id_col).cast(id_type).alias("id"), F.col(text_col).alias("text"))
+    described = cut_lineage(source.mapInPandas(freeing(_describe), f"id {id_type}, n_shingles long, set_hash binary, sig binary"))
     classes = cut_lineage(
         described.where("n_shingles > 0 and id is not null")
         .groupBy("set_hash")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sig").alias("sig"))
     )
 
-    ordered = classes.select("id", "sig").mapInPandas(_orders, "tree int, key binary, id long")
+    ordered = classes.select("id", "sig").mapInPandas(_orders, f"tree int, key binary, id {id_type}")
     keys = ["tree", "key", "id"]
     pairs = (
         ordered.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .mapInPandas(_neighbours, "a long, b long")
+        .mapInPandas(_neighbours, f"a {id_type}, b {id_type}")
         .where("a <> b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
@@ -184,14 +187,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     compared = (
         pairs.join(classes.select(F.col("id").alias("a"), F.col("sig").alias("sig_a")), "a")
         .join(classes.select(F.col("id").alias("b"), F.col("sig").alias("sig_b")), "b")
-        .mapInPandas(_agreement, "a long, b long, agreement double")
+        .mapInPandas(_agreement, f"a {id_type}, b {id_type}, agreement double")
     )
     clusters = connected_components(compared.where(F.col("agreement") >= percent / 100 - CLUSTER_MARGIN))
 
     links = connected_components(_verified(source, classes, clusters, percent))
     members = described.join(classes.select("set_hash", F.col("id").alias("class_id")), "set_hash", "left")
     grouped = members.join(links.withColumnRenamed("id", "class_id"), "class_id", "left").select(
-        F.col("id"), "n_shingles", F.coalesce("component", "class_id", "id").alias("component_id")
+        F.col("id"),
+        "n_shingles",
+        F.when(F.col("id").isNotNull(), F.coalesce("component", "class_id", "id")).alias("component_id"),
     )
     return grouped.withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))).withColumnRenamed("id", id_col)
 
@@ -215,7 +220,10 @@ def _verified(source: DataFrame, classes: DataFrame, clusters: DataFrame, percen
             yield out[np.array(same, dtype=bool)]
 
     # Both sides grow with the corpus, so neither is ever sent to all tasks.
-    texts = source.join(wanted.hint("shuffle_hash"), "id").mapInPandas(freeing(sets), "component long, n_blocks int, id long, shingles binary")
+    id_type = source.schema["id"].dataType.simpleString()
+    texts = source.join(wanted.hint("shuffle_hash"), "id").mapInPandas(
+        freeing(sets), f"component {id_type}, n_blocks int, id {id_type}, shingles binary"
+    )
     own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     tasks = (
@@ -228,14 +236,16 @@ def _verified(source: DataFrame, classes: DataFrame, clusters: DataFrame, percen
         rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         links: list[tuple[int, int]] = []
         for _, group in groupby(rows, key=lambda r: r[:3]):
-            by_id = {r[3]: np.frombuffer(r[4], np.uint64) for r in group}
-            if len(by_id) > 1:
-                ids = list(by_id)
-                links += [(ids[a], ids[b]) for a, b in spanning_links(list(by_id.values()), percent)]
+            # Repeated rows count once; an id may stand for several sets.
+            found = list(dict.fromkeys((r[3], r[4]) for r in group))
+            if len(found) > 1:
+                members = [np.frombuffer(shingles, np.uint64) for _, shingles in found]
+                links += [(found[a][0], found[b][0]) for a, b in spanning_links(members, percent)]
             if len(links) > 10_000:
                 yield pd.DataFrame(links, columns=["a", "b"])
                 links = []
-        yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+        if links:
+            yield pd.DataFrame(links, columns=["a", "b"])
 
     keys = ["component", "i", "j"]
-    return tasks.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(freeing(compare), "a long, b long")
+    return tasks.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(freeing(compare), f"a {id_type}, b {id_type}")

@@ -82,14 +82,14 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
                     ids.append(np.full(len(at), doc))
                     hashes.append(runs[at])
                     places.append(at)
-                    marks.append((mix(at.astype(np.uint64) + np.uint64(whole)) >> np.uint64(32)).astype(np.uint32))
+                    marks.append(mix(at.astype(np.uint64) + np.uint64(whole)))
             if ids:
                 yield pd.DataFrame(
                     {
                         "id": np.concatenate(ids),
                         "seed": signed(np.concatenate(hashes)),
                         "at": np.concatenate(places).astype(np.int32),
-                        "mark": np.concatenate(marks).view(np.int32),
+                        "mark": signed(np.concatenate(marks)),
                     }
                 )
 
@@ -98,9 +98,8 @@ def _with_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> D
     originals = texts.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1")
     copies = texts.join(originals, "digest").where("id <> original").select("id", F.lit(True).alias("_copy")).distinct()
 
-    found = source.mapInPandas(freeing(seeds), f"id {id_type}, seed long, at int, mark int")
-    # A mark stands for a text and a place in it; exact copies have equal marks.
-    # Others agree once in four billion times, and then a seed of two is missed.
+    found = source.mapInPandas(freeing(seeds), f"id {id_type}, seed long, at int, mark long")
+    # A mark stands for a text and a place in it; only exact copies have equal marks.
     # Aggregating keeps one row per seed and task, so a frequent passage costs little.
     repeated = (
         found.groupBy("seed")

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label_col: str, per_label: int, *key_cols: str) -> tuple[list, dict]:
-    """About ``per_label`` rows of each label, and how many rows each label has.
+def labelled_sample(rows: DataFrame, label_col: str, per_label: int) -> tuple[list, dict]:
+    """At most ``per_label`` different rows of each label, and how many rows each label has.
 
-    Rows are chosen by a hash of ``key_cols``, so the sample does not depend on
-    partitioning. Labels are expected to be few.
+    The rows with the lowest hashes are drawn, so the sample does not depend on
+    partitioning, and a row that is repeated often is drawn once at most. Labels
+    are expected to be few.
     """
     counts = {r[label_col]: r["count"] for r in rows.groupBy(label_col).count().collect()}
     if not counts:
         return [], {}
-    draw = F.pmod(F.xxhash64(*key_cols), F.lit(1_000_000))
+    draw = F.xxhash64(*rows.columns)
+    lowest = Window.partitionBy(label_col).orderBy("draw")
+    last = (
+        rows.select(label_col, draw.alias("draw"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(lowest))
+        .where(F.col("rank") <= per_label)
+        .groupBy(label_col)
+        .agg(F.max("draw").alias("last"))
+    )
     wanted: Column = F.lit(False)
-    for label, count in counts.items():
-        wanted |= (F.col(label_col) == F.lit(label)) & (draw < int(1_000_000 * min(1.0, per_label / count)) + 1)
-    return rows.where(wanted).collect(), counts
+    for label, limit in last.collect():
+        wanted |= (F.col(label_col) == F.lit(label)) & (draw <= limit)
+    return rows.where(wanted).distinct().collect(), counts

@@ -203,7 +203,7 @@ def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col:
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
         "text is not null and label in (0, 1)"
     )
-    sample, counts = labelled_sample(rows, "label", TEXTS_PER_CLASS, "text")
+    sample, counts = labelled_sample(rows, "label", TEXTS_PER_CLASS)
     if len(counts) < 2:
         return None
     sample.sort(key=lambda r: (r["label"], r["text"]))

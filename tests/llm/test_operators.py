@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtlens.llm import (
     components,
@@ -23,6 +24,7 @@ from courtlens.llm import (
     sharding,
     toxicity,
 )
+from courtlens.llm.sampling import labelled_sample
 
 DOCS = "doc_id long, text string, shard string"
 RNG = random.Random(11)
@@ -286,6 +288,49 @@ def test_licences_are_named_and_confirmed(spark):
     }
 
 
+def test_other_licences_are_never_confirmed(spark):
+    texts = [
+        "Licensed under the Eclipse Public License 2.0.", "Licensed under CC BY-ND 4.0.", "Licensed under the ISC License.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under the GNU Lesser General Public License, version 3.", "Licensed under CC BY 4.0.",
+    ]
+    rows = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.family) for r in rows if r.confirmed] == [(5, "cc-by")]
+    assert {r.doc_id for r in rows} <= {4, 5}
+
+
+def test_repeated_and_text_ids_link_by_each_of_their_texts(spark):
+    one, two = words(200), words(200)
+    near = lambda w: " ".join([*w[:-1], "changed"])
+    rows = [("5", " ".join(one)), ("5", " ".join(two)), ("7", near(one)), ("8", near(two)), ("9", " ".join(words(50))), (None, near(one))]
+    for id_type in ("string", "long"):
+        docs = spark.createDataFrame(rows, "doc_id string, text string").withColumn("doc_id", F.col("doc_id").cast(id_type))
+        found = {(str(r.doc_id), str(r.component_id)) for r in near_duplicates.near_duplicates(docs).collect()}
+        assert found == {("5", "5"), ("7", "5"), ("8", "5"), ("9", "9"), ("None", "None")}
+
+
+def test_samples_are_bounded_and_hold_a_repeated_row_once(spark):
+    rows = [("again", "a")] * 500 + [(f"text {i}", "ab"[i % 2]) for i in range(200)] + [("only", "c")]
+    sample, counts = labelled_sample(spark.createDataFrame(rows, "text string, label string"), "label", 30)
+    assert counts == {"a": 600, "b": 100, "c": 1}
+    assert {label: sum(r.label == label for r in sample) for label in counts} == {"a": 30, "b": 30, "c": 1}
+    assert len(set(sample)) == len(sample)
+
+
+def test_copies_with_very_many_edits_are_found_without_walks():
+    items = [(i, " ".join(words(n))) for i, n in enumerate((8, 9, 14, 30))]
+    hashed = [decontamination.passage_words(text) for _, text in items]
+    assert decontamination.count_walks(hashed, 0.6) is None
+    rng = np.random.default_rng(1)
+    known = decontamination._Items(items, None, 0.6)
+    for number, (_, text) in enumerate(items):
+        for _ in range(20):
+            copy = text.split()
+            for at in rng.permutation(len(copy))[: int(0.6 * len(copy))]:
+                copy[at] = f"edited{at}"
+            assert number in {item for _, item, *_ in known.matches([" ".join([*words(5), *copy, *words(5)])], 0.6)}
+
+
 def test_languages_and_toxicity_are_learned(spark):
     import pandas as pd
 
