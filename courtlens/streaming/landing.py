@@ -35,13 +35,16 @@ PageOutput = Callable[[DataFrame], DataFrame]
 
 
 def landing_stream(spark: SparkSession, data_dir: str, name: str = "responses", max_files: int | None = None):
-    """The landing table(s) ``<name>*.parquet`` under ``data_dir`` read as a stream."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """The landing table(s) ``<name>*.parquet`` under ``data_dir`` read as a stream.
+
+    Each may be a single file or a folder of part files; files that land in
+    either form later belong to the stream as well.
+    """
+    tables = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(tables).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(tables)
 
 
 def _read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
