@@ -26,3 +26,8 @@ def _rows(df) -> list[str]:
 def test_stream_cases_by_state(spark, folders):
     found = _rows(jobs.stream_cases_by_state(spark, folders))
     assert found and found == _rows(jobs.cases_by_state(spark, folders))
+
+
+def test_stream_ingest_cases(spark, folders):
+    found = _rows(jobs.stream_ingest_cases(spark, folders))
+    assert found and found == _rows(jobs.flatten_cases(spark, folders))
