@@ -31,3 +31,8 @@ def test_stream_cases_by_state(spark, folders):
 def test_stream_ingest_cases(spark, folders):
     found = _rows(jobs.stream_ingest_cases(spark, folders))
     assert found and found == _rows(jobs.flatten_cases(spark, folders))
+
+
+def test_stream_match_rate_by_state(spark, folders):
+    found = _rows(jobs.stream_match_rate_by_state(spark, folders))
+    assert found and found == _rows(jobs.match_rate_by_state(spark, folders))
