@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 
 from courtlens.plans import jobs
+from courtlens.sources import responses as rs
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +38,9 @@ def test_stream_ingest_cases(spark, folders):
 def test_stream_match_rate_by_state(spark, folders):
     found = _rows(jobs.stream_match_rate_by_state(spark, folders))
     assert found and found == _rows(jobs.match_rate_by_state(spark, folders))
+
+
+def test_stream_merge_responses(spark, folders):
+    found = _rows(jobs.stream_merge_responses(spark, folders))
+    kept = jobs.merge_responses(spark, folders, cutoff=dt.datetime(2100, 1, 1))
+    assert found and found == _rows(kept.select(*rs.LANDING_COLUMNS))
