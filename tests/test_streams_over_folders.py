@@ -44,3 +44,8 @@ def test_stream_merge_responses(spark, folders):
     found = _rows(jobs.stream_merge_responses(spark, folders))
     kept = jobs.merge_responses(spark, folders, cutoff=dt.datetime(2100, 1, 1))
     assert found and found == _rows(kept.select(*rs.LANDING_COLUMNS))
+
+
+def test_stream_prompt_answers(spark, folders):
+    found = _rows(jobs.stream_prompt_answers(spark, folders))
+    assert found and found == _rows(jobs.prompt_commands(spark, folders))
