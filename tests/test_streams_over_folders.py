@@ -49,3 +49,8 @@ def test_stream_merge_responses(spark, folders):
 def test_stream_prompt_answers(spark, folders):
     found = _rows(jobs.stream_prompt_answers(spark, folders))
     assert found and found == _rows(jobs.prompt_commands(spark, folders))
+
+
+def test_stream_word_frequency(spark, folders):
+    found = _rows(jobs.stream_word_frequency(spark, folders))
+    assert found and found == _rows(jobs.word_frequency(spark, folders))
