@@ -46,8 +46,8 @@ def text_statistics(text: str | None) -> list[float]:
     folded = data.lower().split()
     distinct = set(folded)
     lines = data.split(b"\n")
-    # Compressed in pieces, so that a text's length does not decide how well it repeats.
-    pieces = [data[at : at + 1024] for at in range(0, len(data), 8192)]
+    # Compressed piece by piece, so that a text's length does not decide how well it repeats.
+    pieces = [data[at : at + 1024] for at in range(0, len(data), 1024)]
 
     def share(chars: bytes) -> float:
         return (len(data) - len(data.translate(None, chars))) / size

@@ -58,3 +58,11 @@ def test_sums_over_tasks(spark):
     total = sum_over_tasks(rows, lambda b: np.array([len(b), 0, b["id"].sum() * 2**40]), (3,), whole=True)
     assert total.tolist() == [1000, 0, 499500 << 40]
     assert sum_over_tasks(rows.where("id < 0"), lambda b: np.ones(2), (2,)).tolist() == [0, 0]
+
+
+def test_every_part_of_a_text_counts_for_how_well_it_compresses():
+    rng = np.random.default_rng(5)
+    varied = bytes(rng.integers(97, 123, 7000, dtype=np.uint8)).decode()
+    # Made-up texts that differ only after their first 1024 bytes.
+    plain, mixed = quality.text_statistics("a" * 8192), quality.text_statistics("a" * 1192 + varied)
+    assert mixed[16] > plain[16] + 0.3
