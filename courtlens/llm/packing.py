@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
@@ -33,7 +34,8 @@ CACHED_WORDS = 800_000
 TEXTS_AT_ONCE = 256
 # A character that is one token wherever it stands alone.
 MARK = b"|"
-_MARK_AFTER_WORD = re.compile(rb"(?<=[A-Za-z])([.,])(?=[\x20\x09-\x0D]|$)")
+# Looks for the mark first and for the letter before it second, which is faster.
+_MARK_AFTER_WORD = re.compile(rb"([.,])(?<=[A-Za-z].)(?=[\x20\x09-\x0D]|$)")
 # Pieces of one length that are ranked by one task.
 RANKED_PIECES = 1_000_000
 
@@ -52,24 +54,46 @@ class WordTokens(dict):
         # Strings such as <|endoftext|> inside a document are ordinary text.
         self._tokenizer.encode_special_tokens = True
         (self._mark,) = self._tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        # Which tokens only stand at the end of a word; none if the tokenizer does not tell.
+        self._closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def learn(self, words: set[bytes]) -> None:
         """Encode those of ``words`` that are not known yet, all at once."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
-        plain = [w for w in new if MARK not in w]
-        # One long text is encoded faster than many short ones; the marks part it again.
-        joined = (b" " + MARK + b" ").join(plain).decode("utf-8", "replace")
-        ids = np.array(self._tokenizer.encode(joined, add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(ids == self._mark)
-        data, bounds = ids.tobytes(), (4 * np.concatenate([[-1], ends, [len(ids)]])).tolist()
-        for word, start, end in zip(plain, bounds[:-1] if plain else [], bounds[1:] if plain else [], strict=True):
-            self[word] = data[start + 4 : end]
-        for word in new:
-            if MARK in word:
-                found = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-                self[word] = np.array(found, dtype="<u4").tobytes()
+        # One long text is encoded faster than many short ones, so its tokens must be parted again.
+        letters, plain, marked = [], [], []
+        for word in words:
+            if word not in self:
+                text = word.decode("utf-8", "replace")
+                kind = letters if text.lower().isalpha() else marked if MARK in word else plain
+                kind.append(word)
+        # Words of letters alone end with the only token that closes a word; others need marks between them.
+        ids = self._ids(b" ".join(letters))
+        ends = np.flatnonzero(self._closing[ids]) + 1
+        if len(ends) == len(letters):
+            self._keep(letters, ids, [0, *ends][:-1], ends)
+        else:
+            plain += letters
+        if plain:
+            ids = self._ids((b" " + MARK + b" ").join(plain))
+            marks = np.flatnonzero(ids == self._mark)
+            self._keep(plain, ids, [0, *(marks + 1)], [*marks, len(ids)])
+        for word in marked:
+            self[word] = self._ids(word).tobytes()
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        # The fast way leaves out where in the text each token stands.
+        (found,) = self._tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4")
+
+    def _keep(self, words: list[bytes], ids: np.ndarray, starts: Iterable[int], ends: Iterable[int]) -> None:
+        """Remember that each word's tokens are those of ``ids`` from its start to its end."""
+        data, bounds = ids.tobytes(), 4 * np.array([starts, ends], dtype=np.int64).reshape(2, -1)
+        for word, start, end in zip(words, *bounds.tolist(), strict=True):
+            self[word] = data[start:end]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """All ids of each text."""
@@ -77,9 +101,21 @@ class WordTokens(dict):
             # The tokenizer folds case and parts a word from the mark after it; doing
             # so here leaves fewer different words to encode.
             split = [_MARK_AFTER_WORD.sub(rb" \1", (t or "").encode("utf-8", "surrogatepass").lower()).split() for t in group]
-            self.learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.__getitem__, words))
+            found = [list(map(self.get, words)) for words in split]
+            gaps = [(ids, at, words[at]) for words, ids in zip(split, found, strict=True) for at in _gaps(ids)]
+            if gaps:
+                self.learn({word for _, _, word in gaps})
+            for ids, at, word in gaps:
+                ids[at] = self[word]
+            yield from map(b"".join, found)
+
+
+def _gaps(values: list) -> Iterator[int]:
+    """Where ``values`` holds None."""
+    at = -1
+    for _ in range(values.count(None)):
+        at = values.index(None, at + 1)
+        yield at
 
 
 def tokenize_pieces(
@@ -89,16 +125,19 @@ def tokenize_pieces(
     end_token: int = END_TOKEN,
     id_col: str = "doc_id",
     text_col: str = "text",
+    checksums: bool = False,
 ) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: (id, piece, start, length, ids).
 
     ``ids`` holds little-endian 32-bit token ids; ``end_token`` closes every
-    document, so that null and empty texts give one piece of one token.
+    document, so that null and empty texts give one piece of one token. With
+    ``checksums`` the ids stay in their task and ``ids_crc32`` takes their place.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    result = "ids_crc32 long" if checksums else "ids binary"
     end, width = np.array([end_token], dtype="<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,11 +148,11 @@ def tokenize_pieces(
                 data = ids + end
                 for piece, at in enumerate(range(0, len(data), width)):
                     part = data[at : at + width]
-                    rows.append((doc, piece, at // 4, len(part) // 4, part))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part) if checksums else part))
+            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", result.split()[0]])
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInPandas(freeing(cut), f"id {id_type}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
+    return source.mapInPandas(freeing(cut), f"id {id_type}, piece int, start long, length long, {result}").withColumnRenamed("id", id_col)
 
 
 def fill_bin(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -225,6 +264,5 @@ def pack_documents(
     to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokenized = tokenize_pieces(docs, path, capacity, end_token, id_col, text_col)
-    pieces = cut_lineage(tokenized.select(id_col, "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    pieces = cut_lineage(tokenize_pieces(docs, path, capacity, end_token, id_col, text_col, checksums=True))
     return assign_bins(pieces, capacity, [id_col, "piece", "ids_crc32"])

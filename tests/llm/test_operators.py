@@ -350,3 +350,14 @@ def test_languages_and_toxicity_are_learned(spark):
     judge = toxicity.fit_toxicity(plain + rude, [0] * 300 + [1] * 60, (300, 60))
     assert judge.score(f"{make('aa', 200)} Schurke, {make('aa', 9)}") > 0.5 > judge.score(make("aa", 200))
     assert judge.score(None) == judge.score("") < 0.3
+
+
+def test_only_words_that_are_new_are_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        known = packing.WordTokens(file.read())
+    asked, learn = [], known.learn
+    known.learn = lambda new: (asked.append(new), learn(new))
+    first, again = known.encode(["a court rules"]), known.encode(["a court rules", "a new court"])
+    assert next(first) == next(again) and next(again)
+    assert asked == [{b"a", b"court", b"rules"}, {b"new"}]
