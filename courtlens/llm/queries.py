@@ -53,7 +53,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; labels of fold 2 of 4 are held out of training."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     labels = _read(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold(4) != 2)
-    model = toxicity.train_toxicity_model(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity_model(docs, labels=labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
-from courtlens.llm.sampling import labelled_sample
+from courtlens.llm.sampling import labelled_sample, sample_by_key
 from courtlens.llm.text import hash_runs, hash_words
 
 ship_with_tasks(__name__)
@@ -194,16 +194,27 @@ def fit_toxicity(texts: list[str], labels: list[int], class_sizes: tuple[int, in
     return model
 
 
-def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel | None:
+def train_toxicity_model(
+    docs: DataFrame,
+    text_col: str = "text",
+    label_col: str = "toxic",
+    labels: DataFrame | None = None,
+    id_col: str = "doc_id",
+) -> ToxicityModel | None:
     """Fit on about ``TEXTS_PER_CLASS`` texts of each label (1 toxic, 0 not).
 
-    Rows whose text or label is null are left out. Without both labels there is
-    no model.
+    The labels are a column of ``docs`` or of ``labels``, which ``id_col`` links
+    to ``docs``. Rows whose text or label is null are left out. Without both
+    labels there is no model.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)"
-    )
-    sample, counts = labelled_sample(rows, "label", TEXTS_PER_CLASS)
+    text, label = F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")
+    if labels is None:
+        rows = docs.select(text, label).where("text is not null and label in (0, 1)")
+        sample, counts = labelled_sample(rows, "label", TEXTS_PER_CLASS)
+    else:
+        texts = docs.select(F.col(id_col).alias("id"), text).where("text is not null")
+        known = labels.select(F.col(id_col).alias("id"), label)
+        sample, counts = sample_by_key(texts, known, "id", "text", "label", (0, 1), TEXTS_PER_CLASS)
     if len(counts) < 2:
         return None
     sample.sort(key=lambda r: (r["label"], r["text"]))

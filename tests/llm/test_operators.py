@@ -24,7 +24,7 @@ from courtlens.llm import (
     sharding,
     toxicity,
 )
-from courtlens.llm.sampling import labelled_sample
+from courtlens.llm.sampling import labelled_sample, sample_by_key
 
 DOCS = "doc_id long, text string, shard string"
 RNG = random.Random(11)
@@ -361,3 +361,18 @@ def test_only_words_that_are_new_are_encoded():
     first, again = known.encode(["a court rules"]), known.encode(["a court rules", "a new court"])
     assert next(first) == next(again) and next(again)
     assert asked == [{b"a", b"court", b"rules"}, {b"new"}]
+
+
+def test_texts_stay_in_place_when_they_are_sampled_by_labels_of_another_table(spark, monkeypatch):
+    texts = [(i % 90, f"text {i % 70}") for i in range(100)] + [(None, "no id"), (1, "second text of an id")]
+    labels = [(i, i % 4 and i % 3) for i in range(80)] + [(3, 1), (None, 1), (5, None)]
+    docs = spark.createDataFrame(texts, "id long, text string")
+    known = spark.createDataFrame(labels, "id long, label int")
+    joined = docs.join(known, "id").select("text", "label").where("label in (0, 1)")
+    expected, counts = labelled_sample(joined, "label", 12)
+    moved = []
+    join = type(docs).join
+    monkeypatch.setattr(type(docs), "join", lambda a, b, on, how="inner": (moved.append((a.columns, how)), join(a, b, on, how))[1])
+    found, found_counts = sample_by_key(docs, known, "id", "text", "label", (0, 1), 12)
+    assert sorted(found) == sorted(expected) and found_counts == counts
+    assert not any("text" in columns for columns, how in moved if how == "inner")
