@@ -2,15 +2,16 @@
 
 Each byte has a learned vector; filters of two, three and four bytes slide over
 a fixed-length window, keep their strongest response, and a softmax layer turns
-those into language probabilities. The network is trained here, in numpy, on a
-bounded sample of labelled texts. A text's languages are averaged over all of
-its windows.
+those into language probabilities. Training starts on a bounded sample of labelled
+texts; then Spark tasks go on with every window of every labelled text, each
+batch of rows from the same start, and the network becomes the mean of theirs.
+A text's languages are averaged over all of its windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from courtlens.functions.tasks import ship_with_tasks
 from courtlens.llm.memory import freeing
 from courtlens.llm.sampling import labelled_sample
+from courtlens.llm.sums import sum_over_tasks
 
 ship_with_tasks(__name__)
 
@@ -27,12 +29,20 @@ WINDOW_BYTES = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 VECTOR = 8
-# Labelled texts of each language, and windows of each text, that training sees.
+# Labelled texts of each language, and windows of each text, that training starts with.
 TEXTS_PER_LANGUAGE = 1500
 WINDOWS_PER_TEXT = 4
 # Share of labelled texts whose score is taken as too low for any language.
 REJECTED = 0.001
 UNDETERMINED = "und"
+# Step size for all labelled texts, and how much more a rare language's texts may count.
+RATE = 0.1
+MOST_WEIGHT = 10.0
+TEXTS_AT_ONCE = 1024
+SCORE_BINS = 1000
+# Changes of the network are added up as whole numbers, so their order does not matter.
+_UNIT = 2.0**-24
+_LEARNED = ("tables", "bias", "weights", "offset")
 _BLOCK = 512
 
 
@@ -48,19 +58,56 @@ class LanguageModel:
     # Texts in no learned language score less than this.
     least_score: float = 0.0
 
+    def responses(self, windows: np.ndarray) -> np.ndarray:
+        """Response of each filter at each place of each row of ``windows`` (bytes, zero padded)."""
+        places = windows.shape[1] - len(self.tables) + 1
+        response = self.tables[0][windows[:, :places]]
+        for shift in range(1, len(self.tables)):
+            response += self.tables[shift][windows[:, shift : shift + places]]
+        return response
+
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """Language probabilities of each row of ``windows`` (bytes, zero padded)."""
+        """Language probabilities of each row of ``windows``."""
         out = np.empty((len(windows), len(self.languages)), np.float32)
-        places = windows.shape[1] - len(self.tables) + 1
         for at in range(0, len(windows), _BLOCK):
-            block = windows[at : at + _BLOCK]
-            response = self.tables[0][block[:, :places]]
-            for shift in range(1, len(self.tables)):
-                response += self.tables[shift][block[:, shift : shift + places]]
-            pooled = np.maximum(response.max(axis=1) + self.bias, 0)
+            pooled = np.maximum(self.responses(windows[at : at + _BLOCK]).max(axis=1) + self.bias, 0)
             out[at : at + _BLOCK] = _softmax(pooled @ self.weights + self.offset)
         return out
 
+    def learn(self, texts: list[str], labels: np.ndarray, importance: np.ndarray, seed: int = 1) -> np.ndarray:
+        """Follow the gradient of every window of ``texts``, in random order.
+
+        ``labels`` are places in ``languages``, ``importance`` weighs each
+        language. Returns each text's score from before its windows were learned.
+        """
+        cut = [cut_windows(text.encode("utf-8", "surrogatepass")) for text in texts]
+        n_windows = np.array([len(c) for c in cut])
+        windows, owner = np.concatenate(cut), np.repeat(np.arange(len(cut)), n_windows)
+        found = np.zeros((len(cut), len(self.languages)))
+        shifts, filters = np.arange(len(self.tables)), np.arange(self.tables.shape[2])
+        open_places = shifts < np.repeat(WIDTHS, FILTERS)[:, None]
+        order = np.random.default_rng(seed).permutation(len(windows))
+        for at in range(0, len(order), _BLOCK // 2):
+            batch = order[at : at + _BLOCK // 2]
+            data, wanted, n = windows[batch], labels[owner[batch]], len(batch)
+            response = self.responses(data)
+            top = response.argmax(axis=1)
+            pooled = np.maximum(np.take_along_axis(response, top[:, None, :], axis=1)[:, 0] + self.bias, 0)
+            error = _softmax(pooled @ self.weights + self.offset)
+            np.add.at(found, owner[batch], error)
+            error[np.arange(n), wanted] -= 1
+            error *= (importance[wanted] * RATE / n)[:, None]
+            back = (error @ self.weights.T) * (pooled > 0)
+            # Only the bytes under each filter's strongest response change it.
+            seen = data[np.arange(n)[:, None, None], top[:, :, None] + shifts]
+            entries = np.ravel_multi_index((shifts, seen, filters[:, None]), self.tables.shape)
+            change = np.bincount(entries.ravel(), (back[:, :, None] * open_places).ravel(), self.tables.size)
+            self.tables -= change.reshape(self.tables.shape).astype(np.float32)
+            self.bias -= back.sum(axis=0)
+            self.weights -= pooled.T @ error
+            self.offset -= error.sum(axis=0)
+        return found.max(axis=1) / n_windows
+
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
@@ -138,7 +185,7 @@ def train_network(texts: list[str], labels: list[str], epochs: int = 6, seed: in
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """Train on about ``TEXTS_PER_LANGUAGE`` texts of each language.
+    """Train on all texts, starting with about ``TEXTS_PER_LANGUAGE`` of each language.
 
     Rows whose text or language is null are left out; without any row there is
     no model.
@@ -146,19 +193,51 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    sample, _ = labelled_sample(rows, "lang", TEXTS_PER_LANGUAGE)
+    sample, counts = labelled_sample(rows, "lang", TEXTS_PER_LANGUAGE)
     if not sample:
         return None
     sample.sort(key=lambda r: (r["lang"], r["text"]))
-    texts = [r["text"] for r in sample]
-    model = train_network(texts, [r["lang"] for r in sample])
+    start = train_network([r["text"] for r in sample], [r["lang"] for r in sample])
+    return learn_all_texts(rows, start, counts)
+
+
+def learn_all_texts(rows: DataFrame, start: LanguageModel, counts: dict[str, int]) -> LanguageModel:
+    """``start`` after training on every window of every text with a letter of ``rows`` (text, lang).
+
+    Each batch of rows trains its own copy of ``start``; the mean of the copies,
+    weighted by their texts, is the new network. ``counts`` says how many rows
+    each language has, so that frequent ones do not drown the others.
+    """
+    place = {language: i for i, language in enumerate(start.languages)}
+    usual = sum(counts.values()) / len(counts)
+    importance = np.array([min(MOST_WEIGHT, usual / counts[x]) for x in start.languages], np.float32)
+    before = np.concatenate([getattr(start, name).ravel() for name in _LEARNED])
+
+    def learn(batch: pd.DataFrame) -> np.ndarray:
+        batch = batch[batch["text"].map(has_letter).astype(bool)]
+        model = replace(start, **{name: getattr(start, name).copy() for name in _LEARNED})
+        scored = np.zeros(SCORE_BINS, np.int64)
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.iloc[at : at + TEXTS_AT_ONCE]
+            scores = model.learn(part["text"].tolist(), part["lang"].map(place).to_numpy(), importance)
+            scored += np.bincount(np.minimum(scores * SCORE_BINS, SCORE_BINS - 1).astype(int), minlength=SCORE_BINS)
+        change = np.concatenate([getattr(model, name).ravel() for name in _LEARNED]) - before
+        return np.concatenate([np.rint(change.astype(float) * len(batch) / _UNIT).astype(np.int64), scored])
+
+    total = sum_over_tasks(rows, learn, (len(before) + SCORE_BINS,), whole=True)
+    change, scored = np.split(total, [len(before)])
+    if not scored.any():
+        return start
+    after, at, learned = before + change * _UNIT / scored.sum(), 0, {}
+    for name in _LEARNED:
+        old = getattr(start, name)
+        learned[name] = after[at : at + old.size].reshape(old.shape).astype(np.float32)
+        at += old.size
     # A quarter of the way from a blind guess to what nearly all labelled texts
     # reach: ordinary texts with mixed windows can score well below the others.
-    scores = predict_languages(texts, model)["score"]
-    if scores.any():
-        guess = 1 / len(model.languages)
-        model.least_score = guess + (float(np.quantile(scores[scores > 0], REJECTED)) - guess) / 4
-    return model
+    guess = 1 / len(start.languages)
+    low = np.searchsorted(scored.cumsum(), REJECTED * scored.sum(), side="right") / SCORE_BINS
+    return replace(start, **learned, least_score=guess + (low - guess) / 4)
 
 
 def has_letter(text: str | None) -> bool:

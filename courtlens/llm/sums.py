@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.functions.tasks import ship_with_tasks
+from courtlens.llm.memory import freeing
 
 ship_with_tasks(__name__)
 
@@ -35,7 +36,7 @@ def sum_over_tasks(
             yield pd.DataFrame({"place": places.astype(np.int32), "value": total[places]})
 
     kind = "long" if whole else "double"
-    sums = rows.mapInPandas(add, f"place int, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
+    sums = rows.mapInPandas(freeing(add), f"place int, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
     out = np.zeros(int(np.prod(shape)), np.int64 if whole else np.float64)
     for place, value in sums.collect():
         out[place] = value

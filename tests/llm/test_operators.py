@@ -376,3 +376,24 @@ def test_texts_stay_in_place_when_they_are_sampled_by_labels_of_another_table(sp
     found, found_counts = sample_by_key(docs, known, "id", "text", "label", (0, 1), 12)
     assert sorted(found) == sorted(expected) and found_counts == counts
     assert not any("text" in columns for columns, how in moved if how == "inner")
+
+
+def test_languages_are_learned_from_every_labelled_text(spark, monkeypatch):
+    """Two made-up languages; the network starts with 20 texts of each and goes on with all 600."""
+    monkeypatch.setattr(language, "TEXTS_PER_LANGUAGE", 20)
+    rng = random.Random(7)
+    make = lambda syllables: " ".join("".join(rng.choices(syllables, k=3)) for _ in range(60))
+    rows = [(make(["ka", "to", "mi"]), "aa") for _ in range(300)] + [(make(["zur", "ech", "ung"]), "bb") for _ in range(300)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    seen = []
+    train = language.train_network
+    monkeypatch.setattr(language, "train_network", lambda texts, labels: seen.append((len(texts), train(texts, labels))) or seen[0][1])
+    model = language.train_language_model(labelled)
+    n_sampled, start = seen[0]
+    assert n_sampled == 40
+
+    def loss(judge):
+        found = [judge.probabilities(language.cut_windows(t.encode())).mean(axis=0)[judge.languages.index(x)] for t, x in rows]
+        return -np.log(found).mean()
+
+    assert loss(model) < loss(start)
